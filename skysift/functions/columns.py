@@ -73,15 +73,12 @@ def seeded_uniform(purpose: str, seed: int, *cols) -> Column:
     return F.shiftrightunsigned(h, 11).cast("double") / F.lit(_TWO_53)
 
 
-def poisson_count(u: Column, rate) -> Column:
-    """Poisson(rate) variate by inverting the CDF at the uniform ``u``.
+def _poisson_small(u: Column, rate: Column) -> Column:
+    """Poisson(rate) by inverting the CDF at ``u``; exact for rates up to ~100.
 
-    The CDF is accumulated with the higher-order ``aggregate`` function over
-    ``sequence(1, K)``, where K = rate + 12 sqrt(rate) + 25 leaves a tail
-    far below double precision, so the whole draw stays one JVM expression.
-    Meant for the small rates of class rebalancing (below a few hundred).
+    The CDF is accumulated with ``aggregate`` over ``sequence(1, K)`` where
+    K = rate + 12 sqrt(rate) + 25 leaves a tail far below double precision.
     """
-    rate = F.lit(float(rate)) if not isinstance(rate, Column) else rate.cast("double")
     upper = (rate + F.lit(12.0) * F.sqrt(rate) + F.lit(25.0)).cast("int")
     start = F.struct(
         F.lit(0).alias("k"), F.exp(-rate).alias("p"), F.exp(-rate).alias("cdf")
@@ -89,12 +86,31 @@ def poisson_count(u: Column, rate) -> Column:
 
     def step(acc, j):
         nxt = acc["p"] * rate / j.cast("double")
-        return F.when(
-            u < acc["cdf"], acc
-        ).otherwise(
+        return F.when(u < acc["cdf"], acc).otherwise(
             F.struct(j.alias("k"), nxt.alias("p"), (acc["cdf"] + nxt).alias("cdf"))
         )
 
-    return F.aggregate(
-        F.sequence(F.lit(1), upper), start, step, lambda acc: acc["k"]
-    ).cast("long")
+    return F.aggregate(F.sequence(F.lit(1), upper), start, step, lambda acc: acc["k"])
+
+
+def poisson_count(u: Column, rate, part_rate: float = 64.0) -> Column:
+    """A Poisson(rate) variate drawn from the uniform ``u``, as one JVM expression.
+
+    A large rate is split into m = ceil(rate / 64) equal parts, each drawn by
+    CDF inversion from its own uniform (a hash of ``u`` and the part number),
+    and summed: the sum of independent Poisson variates is Poisson, and every
+    part stays clear of ``exp(-rate)`` underflow.  A rate of 0 gives 0.
+    """
+    rate = F.lit(float(rate)) if not isinstance(rate, Column) else rate.cast("double")
+    parts = F.greatest(F.lit(1), F.ceil(rate / F.lit(part_rate)).cast("int"))
+    each = rate / parts.cast("double")
+
+    def draw(j):
+        uj = F.shiftrightunsigned(F.xxhash64(u, j), 11).cast("double") / F.lit(_TWO_53)
+        return _poisson_small(uj, each)
+
+    total = F.aggregate(
+        F.sequence(F.lit(1), parts), F.lit(0).cast("long"),
+        lambda acc, j: acc + draw(j).cast("long"),
+    )
+    return F.when(rate <= F.lit(0.0), F.lit(0).cast("long")).otherwise(total)
