@@ -16,7 +16,8 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
     for t in TABLES:
         path = os.path.join(data_dir, f"{t}.parquet")
         if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+            # Loaded as tables: filters on NaN must not be pushed into the Parquet scan.
+            con.execute(f"CREATE TABLE {t} AS SELECT * FROM read_parquet('{path}')")
     return con.execute(sql).fetchdf()
 
 
