@@ -70,9 +70,9 @@ DROP_MISSING_FEATURES_SQL = """
 SELECT * REPLACE (nullif(u, -9999.0) AS u, nullif(g, -9999.0) AS g, nullif(r, -9999.0) AS r,
                   nullif(i, -9999.0) AS i, nullif(z, -9999.0) AS z)
 FROM observations
-WHERE coalesce(NOT isnan(nullif(u, -9999.0)), false) AND coalesce(NOT isnan(nullif(g, -9999.0)), false)
-  AND coalesce(NOT isnan(nullif(r, -9999.0)), false) AND coalesce(NOT isnan(nullif(i, -9999.0)), false)
-  AND coalesce(NOT isnan(nullif(z, -9999.0)), false) AND coalesce(NOT isnan(redshift), false)
+WHERE coalesce(NOT (CAST(nullif(u, -9999.0) AS VARCHAR) IN ('nan', '-nan')), false) AND coalesce(NOT (CAST(nullif(g, -9999.0) AS VARCHAR) IN ('nan', '-nan')), false)
+  AND coalesce(NOT (CAST(nullif(r, -9999.0) AS VARCHAR) IN ('nan', '-nan')), false) AND coalesce(NOT (CAST(nullif(i, -9999.0) AS VARCHAR) IN ('nan', '-nan')), false)
+  AND coalesce(NOT (CAST(nullif(z, -9999.0) AS VARCHAR) IN ('nan', '-nan')), false) AND coalesce(NOT (CAST(redshift AS VARCHAR) IN ('nan', '-nan')), false)
 """
 
 
@@ -206,9 +206,9 @@ def catalog_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 CATALOG_INGEST_SQL = f"""
 WITH v AS (
   SELECT * REPLACE (upper(trim(class)) AS class) FROM observations
-  WHERE isfinite(u) AND u <> -9999.0 AND isfinite(g) AND g <> -9999.0 AND isfinite(r) AND r <> -9999.0
-    AND isfinite(i) AND i <> -9999.0 AND isfinite(z) AND z <> -9999.0
-    AND isfinite(redshift) AND redshift <> -9999.0
+  WHERE (CAST(u AS VARCHAR) NOT IN ('nan', '-nan', 'inf', '-inf')) AND u <> -9999.0 AND (CAST(g AS VARCHAR) NOT IN ('nan', '-nan', 'inf', '-inf')) AND g <> -9999.0 AND (CAST(r AS VARCHAR) NOT IN ('nan', '-nan', 'inf', '-inf')) AND r <> -9999.0
+    AND (CAST(i AS VARCHAR) NOT IN ('nan', '-nan', 'inf', '-inf')) AND i <> -9999.0 AND (CAST(z AS VARCHAR) NOT IN ('nan', '-nan', 'inf', '-inf')) AND z <> -9999.0
+    AND (CAST(redshift AS VARCHAR) NOT IN ('nan', '-nan', 'inf', '-inf')) AND redshift <> -9999.0
     AND upper(trim(class)) IN ('GALAXY', 'STAR', 'QSO'))
 SELECT {OBS_COLS_SQL} FROM (
   SELECT *, row_number() OVER (PARTITION BY spec_obj_ID ORDER BY {ORDER_SQL}, obj_ID, alpha, delta, run_ID, rerun_ID, cam_col, field_ID, plate, MJD, fiber_ID) AS rn

@@ -40,7 +40,7 @@ def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def _describe_sql(cols) -> str:
     parts = []
     for c in cols:
-        v = f"CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END"
+        v = f"CASE WHEN (CAST(CAST({c} AS DOUBLE) AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE CAST({c} AS DOUBLE) END"
         parts.append(f"SELECT '{c}' AS feature, count({v}) AS n, avg({v}) AS mean, stddev_samp({v}) AS stddev, "
                      f"min({v}) AS min, max({v}) AS max FROM observations")
     return "\nUNION ALL\n".join(parts)
@@ -62,7 +62,7 @@ def column_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 def _bounds_sql(cols) -> str:
     parts = []
     for c in cols:
-        v = f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
+        v = f"CASE WHEN (CAST({c} AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE {c} END"
         parts.append(f"SELECT '{c}' AS feature, min({v}) AS min, max({v}) AS max, "
                      f"count_if({c} = -9999.0) AS n_sentinel, count_if({v} > 30.0) AS n_above_30 FROM observations")
     return "\nUNION ALL\n".join(parts)
@@ -112,7 +112,7 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _present_sql(c: str) -> str:
-    return f"CASE WHEN isnan(CAST({c} AS DOUBLE)) OR CAST({c} AS DOUBLE) = -9999.0 THEN NULL ELSE CAST({c} AS DOUBLE) END"
+    return f"CASE WHEN (CAST(CAST({c} AS DOUBLE) AS VARCHAR) IN ('nan', '-nan')) OR CAST({c} AS DOUBLE) = -9999.0 THEN NULL ELSE CAST({c} AS DOUBLE) END"
 
 
 def _corr_sql(cols) -> str:
@@ -281,7 +281,7 @@ SELECT spec_obj_ID, class, {cols} FROM observations, st WHERE {apply_where}
 """
 
 
-_NUMBERS = " AND ".join(f"{c} IS NOT NULL AND NOT isnan(CAST({c} AS DOUBLE))" for c in SPECTRO8)
+_NUMBERS = " AND ".join(f"{c} IS NOT NULL AND NOT (CAST(CAST({c} AS DOUBLE) AS VARCHAR) IN ('nan', '-nan'))" for c in SPECTRO8)
 _LABELLED = "class IN ('GALAXY', 'STAR', 'QSO')"
 STANDARDIZE_SAMPLE_SQL = _scale_sql(f"{_LABELLED} AND {_NUMBERS}", f"{_LABELLED} AND {_NUMBERS}", "stddev_samp", "zero")
 
@@ -304,7 +304,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _assemble_sql() -> str:
-    reason = " ".join(f"WHEN {c} IS NULL OR isnan(CAST({c} AS DOUBLE)) THEN 'missing:{c}'" for c in SPECTRO8)
+    reason = " ".join(f"WHEN {c} IS NULL OR (CAST(CAST({c} AS DOUBLE) AS VARCHAR) IN ('nan', '-nan')) THEN 'missing:{c}'" for c in SPECTRO8)
     arr = ", ".join(f"CAST({c} AS DOUBLE)" for c in SPECTRO8)
     return f"""
 SELECT spec_obj_ID, CASE WHEN err IS NULL THEN [{arr}] END AS features, err AS error

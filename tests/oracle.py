@@ -11,13 +11,14 @@ import pandas as pd
 TABLES = ["observations", "model_scores", "score_requests", "reply_log", "label_dicts", "route_fields"]
 
 
-def duck(data_dir: str, sql: str) -> pd.DataFrame:
+def duck(data_dir: str, sql: str, views: bool = False) -> pd.DataFrame:
+    """Run ``sql`` with the tables registered as Parquet views, or loaded as tables."""
     con = duckdb.connect()
+    kind = "VIEW" if views else "TABLE"
     for t in TABLES:
         path = os.path.join(data_dir, f"{t}.parquet")
         if os.path.exists(path):
-            # Loaded as tables: filters on NaN must not be pushed into the Parquet scan.
-            con.execute(f"CREATE TABLE {t} AS SELECT * FROM read_parquet('{path}')")
+            con.execute(f"CREATE {kind} {t} AS SELECT * FROM read_parquet('{path}')")
     return con.execute(sql).fetchdf()
 
 
@@ -51,9 +52,9 @@ def rows_of(pdf: pd.DataFrame, digits: int) -> list[tuple]:
     return sorted(out)
 
 
-def assert_same(spark_df, data_dir: str, sql: str, digits: int = 9) -> None:
+def assert_same(spark_df, data_dir: str, sql: str, digits: int = 9, views: bool = False) -> None:
     got = spark_df.toPandas()
-    want = duck(data_dir, sql)
+    want = duck(data_dir, sql, views)
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     g, w = rows_of(got, digits), rows_of(want, digits)
     assert len(g) == len(w), (len(g), len(w))
