@@ -5,13 +5,14 @@ from __future__ import annotations
 import math
 import os
 
+from decimal import Decimal
+
 import duckdb
-import pandas as pd
 
 TABLES = ["observations", "model_scores", "score_requests", "reply_log", "label_dicts", "route_fields"]
 
 
-def duck(data_dir: str, sql: str, views: bool = False) -> pd.DataFrame:
+def duck(data_dir: str, sql: str, views: bool = False) -> tuple[list[str], list[tuple]]:
     """Run ``sql`` with the tables registered as Parquet views, or loaded as tables."""
     con = duckdb.connect()
     kind = "VIEW" if views else "TABLE"
@@ -19,12 +20,18 @@ def duck(data_dir: str, sql: str, views: bool = False) -> pd.DataFrame:
         path = os.path.join(data_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE {kind} {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchdf()
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
 
 
 def _norm(v, digits: int):
     if v is None:
         return "NULL"
+    if isinstance(v, Decimal):
+        v = float(v)
+    if isinstance(v, bool):
+        return str(v)
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
@@ -33,29 +40,21 @@ def _norm(v, digits: int):
         return f"{v:.{digits}g}"
     if isinstance(v, (list, tuple)):
         return "[" + ",".join(str(_norm(x, digits)) for x in v) + "]"
-    if hasattr(v, "tolist"):
-        return _norm(v.tolist(), digits)
-    if isinstance(v, (bytes, bytearray)):
-        return v.hex()
-    try:
-        if pd.isna(v):
-            return "NULL"
-    except (TypeError, ValueError):
-        pass
+    if isinstance(v, (bytes, bytearray, memoryview)):
+        return bytes(v).hex()
     return str(v)
 
 
-def rows_of(pdf: pd.DataFrame, digits: int) -> list[tuple]:
-    out = []
-    for rec in pdf.itertuples(index=False, name=None):
-        out.append(tuple(_norm(v.item() if hasattr(v, "item") and not isinstance(v, (list, tuple)) and getattr(v, "ndim", 0) == 0 else v, digits) for v in rec))
-    return sorted(out)
+def rows_of(rows, digits: int) -> list[tuple]:
+    return sorted(tuple(_norm(v, digits) for v in r) for r in rows)
 
 
 def assert_same(spark_df, data_dir: str, sql: str, digits: int = 9, views: bool = False) -> None:
-    got = spark_df.toPandas()
-    want = duck(data_dir, sql, views)
-    assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
+    """The Spark result and the SQL result hold the same rows (order ignored, floats
+    compared to ``digits`` significant digits)."""
+    got = [tuple(r) for r in spark_df.collect()]
+    cols, want = duck(data_dir, sql, views)
+    assert list(spark_df.columns) == cols, (list(spark_df.columns), cols)
     g, w = rows_of(got, digits), rows_of(want, digits)
     assert len(g) == len(w), (len(g), len(w))
     diff = [(a, b) for a, b in zip(g, w) if a != b]
