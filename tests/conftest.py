@@ -6,6 +6,10 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+# Python workers import the package too.
+os.environ["PYTHONPATH"] = ROOT + os.pathsep + os.environ.get("PYTHONPATH", "")
+
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -22,10 +26,12 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
         .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
-        .config("spark.driver.memory", "4g")
+        .config("spark.driver.memory", "8g")
+        .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
     session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
+    session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
 
@@ -38,3 +44,11 @@ def sf_small():
 @pytest.fixture(scope="session")
 def sf_mid():
     return os.path.join(data_root(), "sf0.01")
+
+
+
+@pytest.fixture(scope="session")
+def sf_odd():
+    """Small copy of the tables with NULLs, repeated rows and repeated keys."""
+    path = os.path.join(data_root(), "odd")
+    return path if os.path.isdir(path) else os.path.join(os.path.dirname(data_root().rstrip("/")), "odd")
