@@ -20,7 +20,7 @@ from skysift.operators import sampling as S
 from skysift.plans.catalog import clean_photometric
 from skysift.plans.neighbors import export_rows
 from skysift.schema import BANDS5, BANDS_COLORS9, BANDS_REDSHIFT6, COLORS, SPECTRO8, TIE_BREAK
-from skysift.session import job_dir
+from skysift.session import job_dir, shared_dir
 from skysift.sources import tables
 
 SEED = 42
@@ -253,12 +253,16 @@ def tune_mlp_grid(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataF
 def smote_forest_study(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Outlier-free coded rows, exact 33 % test split, SMOTE on training rows, deep forest;
     per-class and averaged precision, recall, F1, support and ROC area on test rows."""
+    shared_dir(spark)
+    # Lineage is cut after the outlier pass and after oversampling: both are
+    # multi-stage neighbour jobs that the forest would otherwise recompute.
     rows = export_rows(tables.observations(spark, data_dir)).withColumn("class", F.col("class").cast("string"))
-    train, test = S.split_parts(S.exact_split(rows, 0.33, seed))
+    parts = S.exact_split(rows, 0.33, seed).checkpoint()
+    train, test = S.split_parts(parts)
     train = S.stable_row_ids(train.select("class", *[F.col(c).cast("double").alias(c) for c in SPECTRO8]), "row_id")
-    train = train.persist()
+    train = train.checkpoint()
     syn = N.smote(train, SPECTRO8, "class", 5, seed, "row_id").drop("parent_id")
-    grown = train.drop("row_id").unionByName(syn)
+    grown = train.drop("row_id").unionByName(syn).checkpoint()
     model = M.fit_pipeline(grown, SPECTRO8, "class", M.random_forest(100, 30, 32, seed), scale=False)
     pred = M.predict(model, test).persist()
     codes = sorted(M.model_labels(model))
