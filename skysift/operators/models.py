@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     GBTClassifier,
@@ -84,12 +85,19 @@ def build_pipeline(train: DataFrame, features: Sequence[str], label: str, classi
 
 def fit_pipeline(train: DataFrame, features: Sequence[str], label: str, classifier,
                  scale: bool = True) -> PipelineModel:
-    """Fit the whole pipeline; the training rows are cached for the fit's many passes."""
-    train = train.persist()
+    """Fit the whole pipeline; the training rows are cached for the fit's many passes.
+
+    Rows the caller has already cached stay cached: the caller may fit several
+    models on them and owns their release.
+    """
+    owned = train.storageLevel == StorageLevel.NONE
+    if owned:
+        train = train.persist()
     try:
         return build_pipeline(train, features, label, classifier, scale).fit(train)
     finally:
-        train.unpersist()
+        if owned:
+            train.unpersist()
 
 
 def model_labels(model: PipelineModel) -> list[str]:

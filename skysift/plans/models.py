@@ -8,6 +8,8 @@ rows on any cluster.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ from skysift.session import job_dir, shared_dir
 from skysift.sources import tables
 
 SEED = 42
+# Independent model fits submitted to the cluster at once by the comparison job.
+CONCURRENT_FITS = 4
 FEATURE_SETS = {"bands5": BANDS5, "bands_redshift6": BANDS_REDSHIFT6, "bands_colors9": BANDS_COLORS9,
                 "spectro8": SPECTRO8}
 
@@ -212,16 +216,29 @@ def model_comparison(spark: SparkSession, data_dir: str, seed: int = SEED) -> Da
     train, test = S.split_parts(S.stratified_split(rows, "class", 0.2, seed))
     train, test = train.persist(), test.persist()
     balanced = S.downsample_to_minority(train, "class", seed).persist()
-    results = []
+    experiments = []
     for balancing, fit_rows in (("none", train), ("downsample", balanced)):
         n_train = fit_rows.count()
         for name, feats in FEATURE_SETS.items():
-            forest = M.fit_pipeline(fit_rows, feats, "class", M.random_forest(200, 10, 32, seed), scale=False)
-            logreg = M.fit_pipeline(fit_rows, feats, "class", M.logistic(n_train), scale=True)
-            for clf, model in (("random_forest", forest), ("logistic_regression", logreg)):
-                m = M.metric_rows(M.predict(model, test))
-                results.append(m.select(F.lit(name).alias("feature_set"), F.lit(clf).alias("classifier"),
-                                        F.lit(balancing).alias("balancing"), "metric", "value"))
+            experiments.append((name, "random_forest", balancing, fit_rows, feats,
+                                M.random_forest(200, 10, 32, seed), False))
+            experiments.append((name, "logistic_regression", balancing, fit_rows, feats,
+                                M.logistic(n_train), True))
+
+    def fit(exp):
+        _, _, _, fit_rows, feats, clf, scale = exp
+        return M.fit_pipeline(fit_rows, feats, "class", clf, scale=scale)
+
+    # The sixteen fits are independent small jobs over cached rows; submitting
+    # them together lets the scheduler fill the cluster instead of idling
+    # between the many short stages of each fit.
+    with ThreadPoolExecutor(max_workers=CONCURRENT_FITS) as pool:
+        models = list(pool.map(fit, experiments))
+    results = []
+    for (name, clf, balancing, *_), model in zip(experiments, models):
+        m = M.metric_rows(M.predict(model, test))
+        results.append(m.select(F.lit(name).alias("feature_set"), F.lit(clf).alias("classifier"),
+                                F.lit(balancing).alias("balancing"), "metric", "value"))
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
