@@ -47,12 +47,17 @@ def pair_blocks(members: DataFrame, group: str, item: str, block: int) -> DataFr
     hash of the item, and each member goes to its k block pairs (columns ``left``,
     ``right``; ``own`` is the member's block), so a task holds two blocks at most.
     """
-    sizes = members.groupBy(group).agg(F.ceil(F.count("*") / F.lit(block)).cast("int").alias("_k"))
-    own = F.pmod(F.xxhash64(item), F.col("_k")).cast("int")
-    dealt = members.join(sizes, group).withColumn("own", own)
+    sizes = members.groupBy(group).agg(F.count("*").alias("_n"))
+    return deal_blocks(members.join(sizes, group), group, item, "_n", block)
+
+
+def deal_blocks(members: DataFrame, group: str, item: str, size: str, block: int) -> DataFrame:
+    """``pair_blocks`` where column ``size`` already tells the number of members in the group."""
+    members = members.withColumn("_k", F.ceil(F.col(size) / F.lit(block)).cast("int")).drop(size)
+    dealt = members.withColumn("own", F.pmod(F.xxhash64(item), F.col("_k")).cast("int"))
     dealt = dealt.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_k") - 1)))
     return dealt.select(group, F.least("own", "_other").alias("left"), F.greatest("own", "_other").alias("right"), "own",
-                        *[c for c in members.columns if c != group])
+                        *[c for c in members.columns if c not in (group, "_k")])
 
 
 def local_roots(linked: np.ndarray, items: np.ndarray) -> np.ndarray:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from skysift.llm.arrow import map_slices
 from skysift.llm.licences import split_words
-from skysift.llm.words import WordCodes, shingles
+from skysift.llm.words import shingles, word_codes
 from skysift.session import shared_dir
 
 SEED_WORDS = 4
@@ -88,8 +88,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, id_col: str = "do
 def _hits_of_block(docs: DataFrame, items: list[tuple], item_type: str, least: float) -> DataFrame:
     id_col = docs.columns[0]
     id_type = docs.schema[id_col].dataType.simpleString()
-    known = WordCodes()
-    coded = [(item, known.of(words)) for item, words in ((i, [w.decode("utf-8", "replace") for w in ws]) for i, ws in items)]
+    coded = [(item, word_codes(b" ".join(words))) for item, words in items]
     vocabulary = {word: int(code) for (_, words), (_, codes) in zip(items, coded, strict=True) for word, code in zip(words, codes, strict=True)}
     places = defaultdict(list)  # seed -> (item number, position)
     for n, (_, codes) in enumerate(coded):

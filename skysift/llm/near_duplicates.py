@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skysift.llm.arrow import map_groups, map_slices
-from skysift.llm.classes import connected_components, links_within, local_roots, pair_blocks
-from skysift.llm.words import SHINGLE_WORDS, WordCodes, shingles
+from skysift.llm.classes import connected_components, deal_blocks, links_within, local_roots
+from skysift.llm.filters import key_filter
+from skysift.llm.words import shingles, word_codes
 from skysift.session import shared_dir
 
 ORDERS = 128  # random orders of all shingles; each names one shingle of a set
-SMALL = 128  # texts on one path that are compared at once
+SMALL = 512  # texts on one path that are compared at once
+BLOCK = 256  # whole shingle sets that meet in one task, twice over
 DEPTH = 5
 _RANDOM = np.random.default_rng(2024)
 _FACTORS = _RANDOM.integers(1, 2 ** 63, ORDERS, dtype=np.uint64) | np.uint64(1)
@@ -54,7 +56,10 @@ def _children(node: str, orders: str):
 
 
 def _candidate_classes(texts: DataFrame, similarity: float, recall: float) -> DataFrame:
-    """(item, root) of texts that may be linked, from chosen-path runs over ``item, orders``."""
+    """(item, root) of texts that may be linked, from chosen-path runs over ``item, orders, brief``.
+
+    ``brief`` holds the last byte of each order, which is enough to compare two texts.
+    """
     runs = ceil(log(1 - recall) / log(1 - _survival(similarity, 1.25, DEPTH)))
     slack = similarity - 3.5 * (similarity * (1 - similarity) / ORDERS) ** 0.5
     roots = None
@@ -71,12 +76,12 @@ def _candidate_classes(texts: DataFrame, similarity: float, recall: float) -> Da
             nodes = paths.groupBy("node").agg(F.count("*").alias("n"), F.min("root").alias("lo"), F.max("root").alias("hi"),
                                               F.sum(F.xxhash64("item") % 2 ** 40).alias("members")).where("lo < hi")
             small = (F.col("n") <= SMALL) | F.lit(level == DEPTH)
-            once = nodes.where(small).groupBy("n", "lo", "members").agg(F.min("node").alias("node")).select("node")
-            crowd = paths.join(once, "node").select("node", "item").join(texts, "item")
-            edges.append(_alike(crowd, slack))
+            once = nodes.where(small).groupBy("n", "lo", "members").agg(F.min("node").alias("node")).select("node", "n")
+            crowd = deal_blocks(paths.join(once, "node").select("node", "item", "n"), "node", "item", "n", SMALL)
+            edges.append(_alike(crowd.join(texts.select("item", "brief"), "item"), slack))
             if level < DEPTH:
                 more = paths.join(nodes.where(~small).select("node"), "node").groupBy("item").agg(F.collect_list("node").alias("nodes"))
-                live = texts.join(more, "item").checkpoint()
+                live = texts.select("item", "orders").join(more, "item").checkpoint()
                 if live.isEmpty():
                     break
         found = edges[0]
@@ -90,18 +95,18 @@ def _candidate_classes(texts: DataFrame, similarity: float, recall: float) -> Da
 
 def _alike(crowd: DataFrame, slack: float) -> DataFrame:
     """Spanning (item, root) edges among the texts of each path that agree on enough orders."""
-    def judge(_, left, right, own, item, orders):
+    def judge(_, left, right, own, item, brief):
         if len(item) < 2:
             return []
         items, side = item.to_numpy(), own.to_numpy()
-        table = orders.flatten().to_numpy().reshape(len(items), ORDERS)
+        table = np.frombuffer(b"".join(brief.to_pylist()), np.uint8).reshape(len(items), ORDERS)
         same = np.stack([(table == row).mean(1) for row in table]) >= slack
         if left[0].as_py() != right[0].as_py():
             same &= side[:, None] != side[None, :]
         root = local_roots(same, items)
         return [(i, r) for i, r in zip(items.tolist(), root.tolist(), strict=True) if i != r]
 
-    return map_groups(pair_blocks(crowd, "node", "item", SMALL), ["node", "left", "right"], judge, "item long, root long")
+    return map_groups(crowd.select("node", "left", "right", "own", "item", "brief"), ["node", "left", "right"], judge, "item long, root long")
 
 
 def jaccard_matrix(sets: list[np.ndarray]) -> np.ndarray:
@@ -135,32 +140,37 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     without one are left out.
     """
     shared_dir(docs.sparkSession)
-    codes = WordCodes()
     text = F.coalesce(F.col(text_col), F.lit(""))
     slim = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc"), F.md5(text).alias("key"), text.alias("text"))
 
     def sign(ids, keys, texts):
-        return [(i, k, first_shingles(s).tolist() if len(s := shingles(codes.of(t.lower().split()))) else None)
-                for i, k, t in zip(ids, keys, texts, strict=True)]
-
-    signed = map_slices(slim, sign, "doc long, key string, orders array<int>").checkpoint()
-    distinct = signed.groupBy("key").agg(F.min("doc").alias("item"), F.count_distinct("doc").alias("copies"), F.first("orders").alias("orders"))
+        out = []
+        for i, k, t in zip(ids, keys, texts, strict=True):
+            sets = shingles(word_codes(t.lower()))
+            orders = first_shingles(sets) if len(sets) else None
+            out.append((i, k, *((None, None) if orders is None else (orders.tolist(), orders.astype(np.uint8).tobytes()))))
+        return out
+
+    signed = map_slices(slim, sign, "doc long, key string, orders array<int>, brief binary").checkpoint()
+    distinct = signed.groupBy("key").agg(F.min("doc").alias("item"), F.count_distinct("doc").alias("copies"), F.first("orders").alias("orders"),
+                                          F.first("brief").alias("brief"))
     distinct = distinct.checkpoint()
-    maybe = _candidate_classes(distinct.where("orders is not null").select("item", "orders"), similarity, recall)
-    members = maybe.join(distinct.select("item", "copies", "key"), "item")
+    maybe = _candidate_classes(distinct.where("orders is not null").select("item", "orders", "brief"), similarity, recall)
+    members = maybe.join(distinct.select("item", "copies", "key"), "item").checkpoint()
+    texts = slim.where(key_filter(members, "item", "key")("doc", "key")).select(F.col("doc").alias("item"), "key", "text")
 
     def spell(roots, items, copies, texts):
-        return [(r, i, c, np.unique(shingles(codes.of(t.lower().split()))).view(np.int64).tolist())
+        return [(r, i, c, np.unique(shingles(word_codes(t.lower()))).view(np.int64).tolist())
                 for r, i, c, t in zip(roots, items, copies, texts, strict=True)]
 
-    sets = map_slices(members.join(slim.select(F.col("doc").alias("item"), "key", "text").dropDuplicates(["item", "key"]), ["item", "key"])
+    sets = map_slices(members.join(texts.dropDuplicates(["item", "key"]), ["item", "key"])
                       .select("root", "item", "copies", "text"), spell, "root long, item long, copies long, sets array<long>", rows=64)
 
     def similar(values):
         flat, ends = values.flatten().to_numpy(), values.offsets.to_numpy()
         return jaccard_matrix(np.split(flat, (ends[1:-1] - ends[0]).tolist())) >= similarity - 1e-6
 
-    links = links_within(sets, "root", "sets", similar, SMALL).checkpoint()
+    links = links_within(sets, "root", "sets", similar, BLOCK).checkpoint()
     counts = links.groupBy("item").agg(F.sum("links").alias("links"))
     roots = connected_components(links, "item", "root")
     classes = distinct.select("key", "item", "copies").join(counts, "item", "left").join(roots, "item", "left")

@@ -18,74 +18,95 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skysift.llm.arrow import map_slices
+from skysift.llm.filters import key_filter
 from skysift.llm.near_duplicates import first_shingles
-from skysift.llm.words import WordCodes, shingles
+from skysift.llm.words import shingles, text_codes, word_codes
+from skysift.session import shared_dir
 
 CHUNK_WORDS = 24
 WINDOW = 26
 REACH = CHUNK_WORDS + WINDOW
 COPY_ORDERS = 64
 COPY_SHARE = 0.7  # of these orders in which near copies (similarity 0.8) agree, less two standard deviations
-_WORD = re.compile(r"\S+")
+_WORD = re.compile(r"[^ \t\n\r\x0b\x0c]+")
 
 
-def chunk_starts(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(position, hash) of the smallest rolling hash in every window of ``WINDOW`` positions.
+def _sliding(x: np.ndarray, size: int, best: np.ufunc) -> np.ndarray:
+    """``best`` (minimum or maximum) of every ``size`` neighbours."""
+    held = 1
+    while held * 2 <= size:
+        x = best(x[:-held], x[held:])
+        held *= 2
+    return best(x[:len(x) - size + held], x[size - held:]) if held < size else x
 
-    Any run of CHUNK_WORDS + WINDOW - 1 words holds a start that depends on the run alone.
-    Where words repeat on and on, one of the equal starts in a window is enough.
+
+def chunk_starts(codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, position, hash) of the smallest rolling hash in every window of ``WINDOW`` positions.
+
+    ``bounds`` tells where each text begins and ends among ``codes``.  Any run of
+    CHUNK_WORDS + WINDOW - 1 words holds a start that depends on the run alone; a text with
+    fewer positions has one start.  Where words repeat on and on, one of the equal starts in a
+    window is enough.
     """
     if len(codes) < CHUNK_WORDS:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     rolling = shingles(codes, CHUNK_WORDS)
-    views = np.lib.stride_tricks.sliding_window_view(rolling, min(WINDOW, len(rolling)))
-    at = np.unique(views.argmin(1) + np.arange(len(views)))
+    text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    at = [bounds[t] + rolling[bounds[t]:bounds[t] + n].argmin()[None]
+          for t, n in enumerate(np.diff(bounds) - CHUNK_WORDS + 1) if 0 < n < WINDOW]
+    if len(rolling) >= WINDOW:
+        least = _sliding(rolling, WINDOW, np.minimum)
+        last = np.arange(len(least)) + WINDOW + CHUNK_WORDS - 2
+        least[text[:len(least)] != text[last]] = 0
+        edge = np.zeros(WINDOW - 1, np.uint64)
+        at.append(np.flatnonzero(_sliding(np.concatenate([edge, least, edge]), WINDOW, np.maximum) == rolling))
+    at = np.sort(np.concatenate(at)) if at else np.zeros(0, np.int64)
     fresh = np.ones(len(at), bool)
-    fresh[1:] = (rolling[at[1:]] != rolling[at[:-1]]) | (at[1:] - at[:-1] >= WINDOW)
+    fresh[1:] = (rolling[at[1:]] != rolling[at[:-1]]) | (at[1:] - at[:-1] >= WINDOW) | (text[at[1:]] != text[at[:-1]])
     run = np.maximum.accumulate(np.where(fresh, np.arange(len(at)), 0))
     step = (at - at[run]) // WINDOW
     fresh[1:] |= step[1:] != step[:-1]
-    return at[fresh], rolling[at[fresh]]
+    at = at[fresh]
+    return text[at], at - bounds[text[at]], rolling[at]
 
 
 def _chunks(docs: DataFrame) -> DataFrame:
     """(hash, doc, version, pos) of every chunk start."""
-    codes = WordCodes()
     names = ["hash", "doc", "version", "pos"]
 
     def scan(batches):
         for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                part = batch.slice(at, 512)
-                places, hashes, counts = [], [], []
-                for text in part.column(2).to_pylist():
-                    pos, values = chunk_starts(codes.of((text or "").split()))
-                    places.append(pos)
-                    hashes.append(values)
-                    counts.append(len(pos))
-                rows = pa.array(np.repeat(np.arange(len(counts)), counts))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(hashes).view(np.int64)), part.column(0).take(rows), part.column(1).take(rows),
-                     pa.array(np.concatenate(places).astype(np.int32))], names)
+            for at in range(0, batch.num_rows, 64):
+                part = batch.slice(at, 64)
+                text, pos, hashes = chunk_starts(*text_codes(part.column(2).to_pylist()))
+                rows = pa.array(text)
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), part.column(0).take(rows),
+                                                  part.column(1).take(rows), pa.array(pos.astype(np.int32))], names)
 
     return docs.mapInArrow(scan, "hash long, doc long, version long, pos int")
 
 
-def _context(words: list[str], pos: int) -> tuple[str, str]:
-    return " ".join(words[max(0, pos - REACH):pos]), " ".join(words[pos:pos + CHUNK_WORDS + REACH])
+def _context(words: list[bytes], pos: int) -> tuple[bytes, bytes]:
+    return b" ".join(words[max(0, pos - REACH):pos]), b" ".join(words[pos:pos + CHUNK_WORDS + REACH])
 
 
-def _agreeing(a: list[str], b: list[str]) -> int:
-    n = 0
-    for x, y in zip(a, b, strict=False):
-        if x != y:
-            break
-        n += 1
-    return n
+def _agreeing(a: bytes, b: bytes) -> int:
+    """Number of words, parted by single spaces, in which two texts agree from the start."""
+    low, high = 0, min(len(a), len(b))
+    if a[:high] == b[:high]:
+        low = high
+    while high - low > 1:
+        middle = (low + high) // 2
+        if a[low:middle] == b[low:middle]:
+            low = middle
+        else:
+            high = middle
+    whole = low > 0 and a[low:low + 1] in (b"", b" ") and b[low:low + 1] in (b"", b" ")
+    return a.count(b" ", 0, low) + whole
 
 
-def _likeness(words: list[str]) -> bytes:
-    return first_shingles(shingles(WordCodes().of([w.lower() for w in words])), COPY_ORDERS).tobytes()
+def _likeness(text: str) -> bytes:
+    return first_shingles(shingles(word_codes(text.lower())), COPY_ORDERS).tobytes()
 
 
 def _near_copies(a: bytes, b: bytes) -> bool:
@@ -98,19 +119,21 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     ``version`` is the hash of the text, so that repeated ids keep apart.  Ranges may overlap.
     With ``spare_copies``, what a near copy shares with its original does not count.
     """
+    shared_dir(docs.sparkSession)
     slim = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("doc"), F.xxhash64(text_col).alias("version"), F.col(text_col).alias("text"))
     chunks = _chunks(slim)
     owners = chunks.groupBy("hash").agg(F.min("doc").alias("owner"), F.max("doc").alias("last_doc")).where("owner < last_doc")
     marks = chunks.join(owners.select("hash", "owner"), "hash").groupBy("doc", "version").agg(
-        F.sort_array(F.collect_list(F.struct("pos", "hash", "owner"))).alias("marks"))
+        F.sort_array(F.collect_list(F.struct("pos", "hash", "owner"))).alias("marks")).checkpoint()
+    concerned = slim.where(key_filter(marks, "doc", "version")("doc", "version"))
 
     def cut(ids, versions, texts, all_marks):
         """The text around each repeated chunk; chunks in a row from one owner share theirs."""
         out = []
         for doc, version, text, marks_here in zip(ids, versions, texts, all_marks, strict=True):
-            words = text.split()
-            likeness = _likeness(words) if spare_copies else b""
+            words = text.encode("utf-8", "surrogatepass").split()
+            likeness = _likeness(text) if spare_copies else b""
             copied = [(m["pos"], m["owner"]) for m in marks_here if m["owner"] != doc]
             near = {b: a for (a, x), (b, y) in zip(copied, copied[1:]) if x == y and b - a <= WINDOW}
             following = {a: b for b, a in near.items()}
@@ -118,24 +141,25 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 pos, owned = m["pos"], m["owner"] == doc
                 before, after = _context(words, pos)
                 if not owned and pos in near:
-                    before = ""
+                    before = b""
                 if not owned and pos in following:
-                    after = " ".join(words[pos:following[pos] + 1])
+                    after = b" ".join(words[pos:following[pos] + 1])
                 out.append((m["hash"], owned, doc, version, pos, likeness, before, after))
         return out
 
-    pieces = map_slices(slim.join(marks, ["doc", "version"]).select("doc", "version", "text", "marks"), cut,
-                        "hash long, owned boolean, doc long, version long, pos int, likeness binary, before string, after string", rows=64)
-    first = pieces.where("owned").groupBy("hash").agg(F.min(F.struct("likeness", "before", "after")).alias("origin"))
-    pairs = pieces.where("not owned").join(first, "hash").select("doc", "version", "pos", "likeness", "before", "after", "origin")
+    pieces = map_slices(concerned.join(marks, ["doc", "version"]).select("doc", "version", "text", "marks"), cut,
+                        "hash long, owned boolean, doc long, version long, pos int, likeness binary, before binary, after binary", rows=64)
+    first = pieces.where("owned").groupBy("hash").agg(F.min(F.struct("likeness", "before", "after")).alias("first"))
+    first = first.select("hash", *[F.col("first")[c].alias("first_" + c) for c in ("likeness", "before", "after")])
+    pairs = pieces.where("not owned").join(first, "hash").drop("hash", "owned")
 
     def compare(*columns):
         out = []
-        for doc, version, pos, likeness, before, after, origin in zip(*columns, strict=True):
-            if spare_copies and _near_copies(likeness, origin["likeness"]):
+        for doc, version, pos, likeness, before, after, likeness_0, before_0, after_0 in zip(*columns, strict=True):
+            if spare_copies and _near_copies(likeness, likeness_0):
                 continue
-            behind = _agreeing(after.split(), origin["after"].split())
-            ahead = _agreeing(before.split()[::-1], origin["before"].split()[::-1])
+            behind = _agreeing(after, after_0)
+            ahead = _agreeing(before[::-1], before_0[::-1])
             if behind:
                 out.append((doc, version, pos - ahead, pos + behind))
         return out
@@ -178,14 +202,15 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     later step that removes near copies as documents instead of leaving shreds of them.
     """
     ranges = repeated_passages(docs, id_col, text_col, spare_copies).groupBy("doc", "version").agg(
-        F.collect_set(F.struct("first", "last")).alias("_ranges"))
+        F.collect_set(F.struct("first", "last")).alias("_ranges")).checkpoint()
+    doc, version = F.col(id_col).cast("long"), F.xxhash64(text_col)
+    concerned = F.coalesce(key_filter(ranges, "doc", "version")(doc, version), F.lit(False))
     ranges = ranges.select(F.col("doc").alias("_doc"), F.col("version").alias("_version"), "_ranges")
-    joined = docs.join(ranges, (F.col(id_col).cast("long") == F.col("_doc")) & (F.xxhash64(text_col) == F.col("_version")), "left")
+    joined = docs.where(concerned).join(ranges, (doc == F.col("_doc")) & (version == F.col("_version")), "left")
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, all_ranges: pd.Series) -> pd.Series:
-        return pd.Series([remove_ranges(text, [(r["first"], r["last"]) for r in ranges], least_words)
+        return pd.Series([text if ranges is None else remove_ranges(text, [(r["first"], r["last"]) for r in ranges], least_words)
                           for text, ranges in zip(texts, all_ranges, strict=True)], dtype=object)
 
-    touched = joined.where("_ranges is not null").withColumn(text_col, cut(text_col, "_ranges"))
-    return touched.select(docs.columns).union(joined.where("_ranges is null").select(docs.columns))
+    return docs.where(~concerned).union(joined.withColumn(text_col, cut(text_col, "_ranges")).select(docs.columns))

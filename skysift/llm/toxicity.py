@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from skysift.functions.columns import seeded_uniform
 from skysift.llm.arrow import map_slices
-from skysift.llm.words import WordCodes, shingles
+from skysift.llm.words import shingles, word_codes
 from skysift.session import shared_dir
 
 PREFIXES = (4, 5, 6)
@@ -100,10 +100,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     sample = sample.repartition(16).checkpoint()
 
     def spell(grades, texts):
-        codes, out = WordCodes(), []
+        out = []
         for grade, text in zip(grades, texts, strict=True):
             tokens = (text or "").split()
-            copy_key = int(min(shingles(codes.of(tokens)), default=0)) >> 1
+            copy_key = int(min(shingles(word_codes(text)), default=0)) >> 1
             found = {e for token in set(tokens) for e in word_evidence(token)}
             out.append((copy_key, grade > 0, sorted(found)))
         return out
