@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skysift.llm.arrow import map_groups
+from skysift.llm.storage import saved
 from skysift.session import shared_dir
 
 
@@ -22,22 +23,21 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     shared_dir(edges.sparkSession)
 
     def star(pairs: DataFrame) -> DataFrame:
-        return pairs.where("u <> v").distinct()
+        return pairs.where("u <> v").distinct().transform(saved)
 
-    now = star(edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))).checkpoint()
-    before = None
+    now = star(edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")))
     while True:
-        state = now.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
+        ends = now.select(F.col("u").alias("item"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+            now.select("v", F.lit(0), F.lit(1))).groupBy("item").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+        if ends.where("up + down > 1").isEmpty():  # every item points at one root, and no root points on
             return now.select(F.col("u").alias("item"), F.col("v").alias("root")).union(
                 now.select("v", "v").distinct())
-        before = state
         both = now.union(now.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = star(both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")))
+        large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         turned = large.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        now = star(turned.union(least.select("u", F.col("m").alias("v")))).checkpoint()
+        now = star(turned.union(least.select("u", F.col("m").alias("v"))))
 
 
 def pair_blocks(members: DataFrame, group: str, item: str, block: int) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from skysift.llm.arrow import map_slices
 from skysift.llm.licences import split_words
+from skysift.llm.storage import saved
 from skysift.llm.words import shingles, word_codes
 from skysift.session import shared_dir
 
@@ -119,7 +120,7 @@ def _hits_of_block(docs: DataFrame, items: list[tuple], item_type: str, least: f
                 out.append((i, text, np.unique(values).tolist()))
         return out
 
-    texts = map_slices(docs, candidates, f"`{id_col}` {id_type}, text string, seeds array<long>").checkpoint()
+    texts = map_slices(docs, candidates, f"`{id_col}` {id_type}, text string, seeds array<long>").transform(saved)
     common = dict(texts.select(F.explode("seeds").alias("s")).groupBy("s").agg(F.count("*")).collect())
     rare = set()
     for _, codes in coded:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from skysift.functions.columns import seeded_uniform
 from skysift.llm.arrow import map_groups, map_slices
 from skysift.llm.classes import connected_components, links_within, local_roots, pair_blocks
+from skysift.llm.storage import saved
 from skysift.session import shared_dir
 
 OVERLAP = 3
@@ -132,8 +133,8 @@ def embedding_classes(vectors: DataFrame, id_col: str = "vec_id", vector_col: st
     compared (see ``usable_vectors``) have no links and are their own class.
     """
     shared_dir(vectors.sparkSession)
-    items = usable_vectors(vectors, id_col, vector_col, label_col).checkpoint()
-    shards = pair_blocks(_shards(items, rows_per_centre, max_centres, seed), "shard", "item", BLOCK).checkpoint()
+    items = usable_vectors(vectors, id_col, vector_col, label_col).transform(saved)
+    shards = pair_blocks(_shards(items, rows_per_centre, max_centres, seed), "shard", "item", BLOCK).transform(saved)
     keys = ["shard", "left", "right"]
 
     def build(_, left, right, own, item, vector):
@@ -163,7 +164,7 @@ def embedding_classes(vectors: DataFrame, id_col: str = "vec_id", vector_col: st
         x = unit_rows(values)
         return x @ x.T >= least
 
-    links = links_within(classes.join(items, "item"), "root", "vector", similar, 256).checkpoint()
+    links = links_within(classes.join(items, "item"), "root", "vector", similar, 256).transform(saved)
     counts = links.groupBy("item").agg(F.sum("links").alias("links"))
     roots = connected_components(links, "item", "root")
     known = items.select("item", "copies", "kind", "vector").join(counts, "item", "left").join(roots, "item", "left")

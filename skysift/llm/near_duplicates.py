@@ -10,19 +10,20 @@ from __future__ import annotations
 from math import ceil, log
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skysift.llm.arrow import map_groups, map_slices
 from skysift.llm.classes import connected_components, deal_blocks, links_within, local_roots
 from skysift.llm.filters import key_filter
+from skysift.llm.storage import saved
 from skysift.llm.words import shingles, word_codes
 from skysift.session import shared_dir
 
 ORDERS = 128  # random orders of all shingles; each names one shingle of a set
 SMALL = 512  # texts on one path that are compared at once
 BLOCK = 256  # whole shingle sets that meet in one task, twice over
-DEPTH = 5
+STEPS = (1, 2, 2)  # picks along a path before its texts are counted, then counted again
 _RANDOM = np.random.default_rng(2024)
 _FACTORS = _RANDOM.integers(1, 2 ** 63, ORDERS, dtype=np.uint64) | np.uint64(1)
 _OFFSETS = _RANDOM.integers(0, 2 ** 63, ORDERS, dtype=np.uint64)
@@ -45,51 +46,50 @@ def _survival(similarity: float, branch: float, depth: int) -> float:
     return alive
 
 
-def _children(node: str, orders: str):
+def _children(nodes: Column, orders: str) -> Column:
     """One pick for every path, a second for a quarter of them: 1.25 on average."""
     def pick(n, turn):
         order = F.pmod(F.xxhash64(n, F.lit(turn)), F.lit(ORDERS)).cast("int")
         return F.xxhash64(n, F.lit(turn), F.element_at(orders, order + 1))
 
-    return F.flatten(F.transform(node, lambda n: F.when(
+    return F.flatten(F.transform(nodes, lambda n: F.when(
         F.pmod(F.xxhash64(n, F.lit("twice")), F.lit(4)) == 0, F.array(pick(n, 0), pick(n, 1))).otherwise(F.array(pick(n, 0)))))
 
 
 def _candidate_classes(texts: DataFrame, similarity: float, recall: float) -> DataFrame:
     """(item, root) of texts that may be linked, from chosen-path runs over ``item, orders, brief``.
 
-    ``brief`` holds the last byte of each order, which is enough to compare two texts.
+    ``brief`` holds the last byte of each order, which is enough to compare two texts.  After
+    the steps in ``STEPS``, the texts on one path are counted; where they are few, or at the
+    end, they are compared, otherwise the path goes on.
     """
-    runs = ceil(log(1 - recall) / log(1 - _survival(similarity, 1.25, DEPTH)))
+    runs = ceil(log(1 - recall) / log(1 - _survival(similarity, 1.25, sum(STEPS))))
     slack = similarity - 3.5 * (similarity * (1 - similarity) / ORDERS) ** 0.5
     roots = None
     for first, last in ((0, 2), (2, runs)):  # two runs join the crowded classes, so that the others can skip them
-        live = texts.select("item", "orders", F.array(*[F.lit(r).cast("long") for r in range(first, last)]).alias("nodes"))
-        edges = []
-        for level in range(1, DEPTH + 1):
-            paths = live.select("item", F.explode(_children("nodes", "orders")).alias("node"))
-            if roots is not None:
-                paths = paths.join(roots, "item", "left").withColumn("root", F.coalesce("root", "item"))
-            else:
-                paths = paths.withColumn("root", F.col("item"))
-            paths = paths.checkpoint()
+        known = texts.withColumn("root", F.col("item")) if roots is None else \
+            texts.join(roots, "item", "left").withColumn("root", F.coalesce("root", "item"))
+        live = known.select("item", "root", "orders", F.array(*[F.lit(r).cast("long") for r in range(first, last)]).alias("nodes"))
+        ends = None
+        for turn, steps in enumerate(STEPS):
+            here = F.col("nodes")
+            for _ in range(steps):
+                here = _children(here, "orders")
+            paths = live.select("item", "root", F.explode(here).alias("node")).transform(saved)
             nodes = paths.groupBy("node").agg(F.count("*").alias("n"), F.min("root").alias("lo"), F.max("root").alias("hi"),
-                                              F.sum(F.xxhash64("item") % 2 ** 40).alias("members")).where("lo < hi")
-            small = (F.col("n") <= SMALL) | F.lit(level == DEPTH)
+                                              F.sum(F.xxhash64("item") % 2 ** 40).alias("members")).where("lo < hi").transform(saved)
+            small = (F.col("n") <= SMALL) | F.lit(turn == len(STEPS) - 1)
             once = nodes.where(small).groupBy("n", "lo", "members").agg(F.min("node").alias("node")).select("node", "n")
-            crowd = deal_blocks(paths.join(once, "node").select("node", "item", "n"), "node", "item", "n", SMALL)
-            edges.append(_alike(crowd.join(texts.select("item", "brief"), "item"), slack))
-            if level < DEPTH:
-                more = paths.join(nodes.where(~small).select("node"), "node").groupBy("item").agg(F.collect_list("node").alias("nodes"))
-                live = texts.select("item", "orders").join(more, "item").checkpoint()
-                if live.isEmpty():
-                    break
-        found = edges[0]
-        for e in edges[1:]:
-            found = found.union(e)
-        if roots is not None:
-            found = found.union(roots)
-        roots = connected_components(found, "item", "root").checkpoint()
+            end = paths.join(once, "node").select("node", "item", "n")
+            ends = end if ends is None else ends.union(end)
+            crowded = nodes.where(~small).select("node")
+            if crowded.isEmpty():
+                break
+            more = paths.join(crowded, "node").groupBy("item", "root").agg(F.collect_set("node").alias("nodes"))
+            live = more.join(texts.select("item", "orders"), "item")
+        crowd = deal_blocks(ends, "node", "item", "n", SMALL)
+        alike = _alike(crowd.join(texts.select("item", "brief"), "item"), slack)
+        roots = connected_components(alike if roots is None else alike.union(roots), "item", "root").transform(saved)
     return roots
 
 
@@ -151,12 +151,12 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
             out.append((i, k, *((None, None) if orders is None else (orders.tolist(), orders.astype(np.uint8).tobytes()))))
         return out
 
-    signed = map_slices(slim, sign, "doc long, key string, orders array<int>, brief binary").checkpoint()
+    signed = map_slices(slim, sign, "doc long, key string, orders array<int>, brief binary").transform(saved)
     distinct = signed.groupBy("key").agg(F.min("doc").alias("item"), F.count_distinct("doc").alias("copies"), F.first("orders").alias("orders"),
                                           F.first("brief").alias("brief"))
-    distinct = distinct.checkpoint()
+    distinct = distinct.transform(saved)
     maybe = _candidate_classes(distinct.where("orders is not null").select("item", "orders", "brief"), similarity, recall)
-    members = maybe.join(distinct.select("item", "copies", "key"), "item").checkpoint()
+    members = maybe.join(distinct.select("item", "copies", "key"), "item").transform(saved)
     texts = slim.where(key_filter(members, "item", "key")("doc", "key")).select(F.col("doc").alias("item"), "key", "text")
 
     def spell(roots, items, copies, texts):
@@ -170,7 +170,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         flat, ends = values.flatten().to_numpy(), values.offsets.to_numpy()
         return jaccard_matrix(np.split(flat, (ends[1:-1] - ends[0]).tolist())) >= similarity - 1e-6
 
-    links = links_within(sets, "root", "sets", similar, BLOCK).checkpoint()
+    links = links_within(sets, "root", "sets", similar, BLOCK).transform(saved)
     counts = links.groupBy("item").agg(F.sum("links").alias("links"))
     roots = connected_components(links, "item", "root")
     classes = distinct.select("key", "item", "copies").join(counts, "item", "left").join(roots, "item", "left")

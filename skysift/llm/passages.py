@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from skysift.llm.arrow import map_slices
 from skysift.llm.filters import key_filter
 from skysift.llm.near_duplicates import first_shingles
+from skysift.llm.storage import saved
 from skysift.llm.words import shingles, text_codes, word_codes
 from skysift.session import shared_dir
 
@@ -125,7 +126,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     chunks = _chunks(slim)
     owners = chunks.groupBy("hash").agg(F.min("doc").alias("owner"), F.max("doc").alias("last_doc")).where("owner < last_doc")
     marks = chunks.join(owners.select("hash", "owner"), "hash").groupBy("doc", "version").agg(
-        F.sort_array(F.collect_list(F.struct("pos", "hash", "owner"))).alias("marks")).checkpoint()
+        F.sort_array(F.collect_list(F.struct("pos", "hash", "owner"))).alias("marks")).transform(saved)
     concerned = slim.where(key_filter(marks, "doc", "version")("doc", "version"))
 
     def cut(ids, versions, texts, all_marks):
@@ -202,7 +203,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     later step that removes near copies as documents instead of leaving shreds of them.
     """
     ranges = repeated_passages(docs, id_col, text_col, spare_copies).groupBy("doc", "version").agg(
-        F.collect_set(F.struct("first", "last")).alias("_ranges")).checkpoint()
+        F.collect_set(F.struct("first", "last")).alias("_ranges")).transform(saved)
     doc, version = F.col(id_col).cast("long"), F.xxhash64(text_col)
     concerned = F.coalesce(key_filter(ranges, "doc", "version")(doc, version), F.lit(False))
     ranges = ranges.select(F.col("doc").alias("_doc"), F.col("version").alias("_version"), "_ranges")

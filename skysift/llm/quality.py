@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from skysift.functions.columns import seeded_uniform
 from skysift.llm.arrow import map_slices
+from skysift.llm.storage import saved
 from skysift.session import shared_dir
 
 STATISTICS = ("log_chars", "log_words", "word_length", "repeated_words", "distinct_words", "upper", "digits", "symbols",
@@ -100,7 +101,7 @@ def fit_quality(stats: DataFrame, labels: DataFrame, id_col: str = "doc_id", lab
     wanted = wanted.where(seeded_uniform("quality sample", seed, id_col) < rate)
     rows = stats.join(wanted, id_col).select("stats", "_y", (seeded_uniform("quality fold", seed, id_col) < 0.2).alias("_cal"))
     shared_dir(stats.sparkSession)
-    rows = rows.repartition(parts).checkpoint()
+    rows = rows.repartition(parts).transform(saved)
     k = len(STATISTICS)
     about = rows.agg(*[f(F.col("stats")[i]) for i in range(k) for f in (F.avg, F.stddev_pop)], F.count("*")).first()
     if not about[-1]:

@@ -1,0 +1,22 @@
+"""Cutting a plan: rows go to the shared checkpoint folder, and what led to them is freed."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """``df.checkpoint()``, after which the shuffle files behind it are deleted.
+
+    The rows no longer need them, so long chains of steps hold the disk of one step only.
+    Spark releases before 4.1 ignore the setting and free the files later.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(_CLEANUP, "false")
+    conf.set(_CLEANUP, "true")
+    try:
+        return df.select("*").checkpoint()  # a new plan, as each plan takes the setting when it is made
+    finally:
+        conf.set(_CLEANUP, before)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skysift.llm.storage import saved
 from skysift.session import shared_dir
 
 KEY = ["conv_id", "call_id"]
@@ -23,17 +24,17 @@ def dependency_steps(calls: DataFrame) -> DataFrame:
     shared_dir(calls.sparkSession)
     edges = calls.select(*KEY, F.explode(F.array_distinct("needs")).alias("need")).where("need is not null")
     known = calls.select("conv_id", F.col("call_id").alias("need"))
-    edges = edges.join(known, ["conv_id", "need"]).checkpoint()
-    waiting = edges.groupBy(*KEY).agg(F.count("*").alias("n_needs")).checkpoint()
-    steps = calls.select(*KEY).join(waiting, KEY, "left_anti").withColumn("step", F.lit(0)).checkpoint()
+    edges = edges.join(known, ["conv_id", "need"]).transform(saved)
+    waiting = edges.groupBy(*KEY).agg(F.count("*").alias("n_needs")).transform(saved)
+    steps = calls.select(*KEY).join(waiting, KEY, "left_anti").withColumn("step", F.lit(0)).transform(saved)
     while not waiting.isEmpty():
         met = edges.join(steps.select("conv_id", F.col("call_id").alias("need"), "step"), ["conv_id", "need"])
         ready = met.groupBy(*KEY).agg(F.count("*").alias("n_met"), (F.max("step") + 1).alias("step"))
-        ready = ready.join(waiting, KEY).where("n_met = n_needs").select(*KEY, "step").checkpoint()
+        ready = ready.join(waiting, KEY).where("n_met = n_needs").select(*KEY, "step").transform(saved)
         if ready.isEmpty():
             break
-        waiting = waiting.join(ready, KEY, "left_anti").checkpoint()
-        steps = steps.union(ready).checkpoint()
+        waiting = waiting.join(ready, KEY, "left_anti").transform(saved)
+        steps = steps.union(ready).transform(saved)
     return steps
 
 
@@ -78,7 +79,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
         rows = df.where("conv_id is not null and call_id is not null").groupBy(*KEY).agg(F.min(F.struct(*columns)).alias("r"))
         return rows.select(*KEY, "r.*")
 
-    calls = first(calls, "turn", "tool", "arguments", "needs").checkpoint()
+    calls = first(calls, "turn", "tool", "arguments", "needs").transform(saved)
     results = first(results, "turn", "content").withColumnRenamed("turn", "result_turn")
     linked = calls.join(results, KEY, "full").join(dependency_steps(calls), KEY, "left").join(argument_errors(calls, schemas), KEY, "left")
     status = (F.when(F.col("turn").isNull() & F.col("result_turn").isNotNull() & F.col("tool").isNull(), "orphan")

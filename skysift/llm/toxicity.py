@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from skysift.functions.columns import seeded_uniform
 from skysift.llm.arrow import map_slices
+from skysift.llm.storage import saved
 from skysift.llm.words import shingles, word_codes
 from skysift.session import shared_dir
 
@@ -97,7 +98,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     sample = known.where(seeded_uniform("toxicity sample", seed, id_col) < rate)
     shared_dir(docs.sparkSession)
     sample = docs.select(id_col, text_col).join(F.broadcast(sample), id_col).select("_grade", text_col)
-    sample = sample.repartition(16).checkpoint()
+    sample = sample.repartition(16).transform(saved)
 
     def spell(grades, texts):
         out = []
@@ -110,7 +111,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
 
     spelled = map_slices(sample, spell, "copy_key long, flagged boolean, found array<string>")
     one_each = spelled.groupBy("copy_key", "flagged").agg(F.first("found").alias("found"))
-    one_each = one_each.checkpoint()
+    one_each = one_each.transform(saved)
     sizes = {r["flagged"]: r["n"] for r in one_each.groupBy("flagged").agg(F.count("*").alias("n")).collect()}
     if not sizes.get(True):
         return None
