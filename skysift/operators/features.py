@@ -90,8 +90,8 @@ def standardize_sample(fit: DataFrame, df: DataFrame, cols: Sequence[str]) -> Da
 
 
 def standardize_population(fit: DataFrame, df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Scale by the fit rows' mean and population deviation; a constant column divides by 1."""
-    return apply_scaler(df, fit_scaler(fit, cols, sample=False), cols, zero_for_constant=False)
+    """Scale by the fit rows' mean and population deviation; a constant column becomes 0."""
+    return apply_scaler(df, fit_scaler(fit, cols, sample=False), cols, zero_for_constant=True)
 
 
 def missing_reason(cols: Sequence[str]) -> Column:

@@ -130,7 +130,7 @@ FEATURE_PROJECTION_SQL = "SELECT class, u, g, r, i, z, redshift, plate, MJD FROM
 def catalog_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the catalogue as CSV with a header (replacing earlier output) and read it back
     under the declared schema."""
-    path = job_dir(spark, "catalog_csv")
+    path = job_dir(spark, "catalog_csv-" + tables.input_tag(spark, data_dir, "observations"))
     write_csv(tables.observations(spark, data_dir), path, mode="overwrite")
     return read_csv(spark, path, schema=OBSERVATION_SCHEMA)
 
@@ -194,7 +194,7 @@ def catalog_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     from skysift.operators.ingest import curate, quarantine_reason
 
-    out_dir = out_dir or job_dir(spark, "catalog_ingest")
+    out_dir = out_dir or job_dir(spark, "catalog_ingest-" + tables.input_tag(spark, data_dir, "observations"))
     raw = tables.observations(spark, data_dir)
     checked = raw.withColumn("reason", quarantine_reason())
     checked.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out_dir}/quarantine")

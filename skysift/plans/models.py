@@ -86,6 +86,7 @@ def train_gbt_ovr(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataF
     largest margin, with the margins in GALAXY, STAR, QSO order."""
     rows = model_rows(tables.observations(spark, data_dir), BANDS_COLORS9)
     train, test = _split(rows, seed=seed)
+    shared_dir(spark)  # boosting cuts its long lineage there
     model = M.fit_pipeline(train, BANDS_COLORS9, "class", M.gbt_one_vs_rest(seed=seed), scale=False)
     pred = M.predict(model, test)
     labels = M.model_labels(model)
@@ -95,13 +96,15 @@ def train_gbt_ovr(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataF
 
 def photometric_study(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Clean (dedup, then sentinels), add colours, undersample, split 80/20, fit the default
-    forest on nine features and report held-out accuracy and weighted metrics."""
+    forest on nine features, save it with its indexer and report held-out accuracy and
+    weighted metrics."""
     clean = C.labelled_rows(clean_photometric(tables.observations(spark, data_dir)))
     # NaN readings survive the sentinel filter but cannot be fitted on.
     rows = C.drop_missing(C.add_color_indices(clean), BANDS_COLORS9)
     thinned = S.undersample_fractions(rows, {"GALAXY": 0.31, "STAR": 0.9, "QSO": 1.0}, seed)
     train, test = _split(thinned, seed=seed)
     model = M.fit_pipeline(train, BANDS_COLORS9, "class", M.random_forest(20, 5, 32, seed))
+    M.save_model(model, job_dir(spark, "models/forest9-" + tables.input_tag(spark, data_dir, "observations")))
     return M.metric_rows(M.predict(model, test))
 
 
@@ -113,24 +116,22 @@ def _balanced_forest(spark: SparkSession, data_dir: str, seed: int = SEED):
     return model, test
 
 
-def forest_path(spark: SparkSession) -> str:
-    return job_dir(spark, "models/forest8")
+def forest_path(spark: SparkSession, data_dir: str) -> str:
+    return job_dir(spark, "models/forest8-" + tables.input_tag(spark, data_dir, "observations"))
 
 
 def train_save_forest(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Split, bootstrap-balance the training rows, fit the eight-feature forest, save it with
     its indexer (replacing any earlier one) and report held-out quality."""
     model, test = _balanced_forest(spark, data_dir, seed)
-    M.save_model(model, forest_path(spark))
+    M.save_model(model, forest_path(spark, data_dir))
     return M.metric_rows(M.predict(model, test))
 
 
 def _saved_forest(spark: SparkSession, data_dir: str):
-    try:
-        return M.load_model(forest_path(spark))
-    except Exception:
+    if tables.file_status(spark, forest_path(spark, data_dir))[1] is None:
         train_save_forest(spark, data_dir)
-        return M.load_model(forest_path(spark))
+    return M.load_model(forest_path(spark, data_dir))
 
 
 def batch_score_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +146,7 @@ def batch_score_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_save_reload(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Save a fitted forest, load it back and compare its predictions with the in-memory ones."""
     model, _ = _balanced_forest(spark, data_dir, seed)
-    path = job_dir(spark, "models/forest8_reload")
+    path = job_dir(spark, "models/forest8_reload-" + tables.input_tag(spark, data_dir, "observations"))
     M.save_model(model, path)
     loaded = M.load_model(path)
     if M.model_labels(loaded) != M.model_labels(model):

@@ -269,12 +269,9 @@ def standardize_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.standardize_sample(fit, fit, SPECTRO8)
 
 
-def _scale_sql(fit_where: str, apply_where: str, dev: str, constant: str) -> str:
+def _scale_sql(fit_where: str, apply_where: str, dev: str) -> str:
     stats = ", ".join(f"avg(CAST({c} AS DOUBLE)) AS m_{c}, {dev}(CAST({c} AS DOUBLE)) AS s_{c}" for c in SPECTRO8)
-    if constant == "zero":
-        cols = ", ".join(f"CASE WHEN s_{c} = 0 THEN 0.0 ELSE ({c} - m_{c}) / s_{c} END AS {c}" for c in SPECTRO8)
-    else:
-        cols = ", ".join(f"({c} - m_{c}) / CASE WHEN s_{c} = 0 THEN 1.0 ELSE s_{c} END AS {c}" for c in SPECTRO8)
+    cols = ", ".join(f"CASE WHEN s_{c} = 0 THEN 0.0 ELSE ({c} - m_{c}) / s_{c} END AS {c}" for c in SPECTRO8)
     return f"""
 WITH st AS (SELECT {stats} FROM observations WHERE {fit_where})
 SELECT spec_obj_ID, class, {cols} FROM observations, st WHERE {apply_where}
@@ -283,7 +280,7 @@ SELECT spec_obj_ID, class, {cols} FROM observations, st WHERE {apply_where}
 
 _NUMBERS = " AND ".join(f"{c} IS NOT NULL AND NOT (CAST(CAST({c} AS DOUBLE) AS VARCHAR) IN ('nan', '-nan'))" for c in SPECTRO8)
 _LABELLED = "class IN ('GALAXY', 'STAR', 'QSO')"
-STANDARDIZE_SAMPLE_SQL = _scale_sql(f"{_LABELLED} AND {_NUMBERS}", f"{_LABELLED} AND {_NUMBERS}", "stddev_samp", "zero")
+STANDARDIZE_SAMPLE_SQL = _scale_sql(f"{_LABELLED} AND {_NUMBERS}", f"{_LABELLED} AND {_NUMBERS}", "stddev_samp")
 
 
 def standardize_population(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -294,7 +291,7 @@ def standardize_population(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.standardize_population(fit, rows, SPECTRO8)
 
 
-STANDARDIZE_POPULATION_SQL = _scale_sql(f"{_LABELLED} AND {_NUMBERS}", _NUMBERS, "stddev_pop", "one")
+STANDARDIZE_POPULATION_SQL = _scale_sql(f"{_LABELLED} AND {_NUMBERS}", _NUMBERS, "stddev_pop")
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -11,14 +12,17 @@ from pyspark.sql import SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local run or a test), a private folder
-    is created and registered as the checkpoint folder, so that lineage can
-    still be cut with ``checkpoint()``.
+    When a local session names none, a private folder is created and registered
+    as the checkpoint folder, so that lineage can still be cut with
+    ``checkpoint()``.  A cluster must name one, since its machines share no
+    temporary folder.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         base = tempfile.mkdtemp(prefix="skysift-")
         spark.conf.set("spark.checkpoint.dir", base)
     if spark.sparkContext.getCheckpointDir() is None:

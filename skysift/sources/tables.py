@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     ArrayType,
@@ -87,3 +89,21 @@ def label_dicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "route_fields")
+
+
+def file_status(spark: SparkSession, path: str):
+    """The full path and its file status, None where nothing is there."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(hpath).toString(), fs.getFileStatus(hpath) if fs.exists(hpath) else None
+
+
+def input_tag(spark: SparkSession, data_dir: str, table: str) -> str:
+    """A short name for a table, so that outputs and checkpoints of different inputs keep apart.
+
+    A table that is one file counts as new when the file is replaced; a folder keeps its
+    name while files are added.
+    """
+    path, status = file_status(spark, f"{data_dir.rstrip('/')}/{table}.parquet")
+    version = "" if status is None or status.isDirectory() else f"{status.getLen()}:{status.getModificationTime()}"
+    return hashlib.sha1(f"{path}:{version}".encode()).hexdigest()[:12]

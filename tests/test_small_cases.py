@@ -5,6 +5,7 @@ import math
 
 from skysift.operators import cleaning as C
 from skysift.operators import evaluation as E
+from skysift.operators import features as X
 from skysift.operators import neighbors as N
 from skysift.operators import profiling as P
 from skysift.operators import sampling as S
@@ -103,3 +104,15 @@ def test_stratified_quotas_total(spark):
 def test_sentinel_presence(spark):
     df = spark.createDataFrame([(1, -9999.0), (2, None), (3, NAN), (4, 1.0)], "id int, u double")
     assert [r["id"] for r in C.keep_present(df, ["u"]).collect()] == [4]
+
+
+def test_smote_grows_a_class_of_few_rows(spark):
+    rows = [(i, "a", float(i), 0.0) for i in range(9)] + [(10, "b", 50.0, 1.0), (11, "b", 52.0, 3.0), (12, "b", 54.0, 2.0)]
+    grown = N.smote(spark.createDataFrame(rows, "id long, class string, x double, y double"), ["x", "y"], "class").collect()
+    assert len(grown) == 6 and all(r["class"] == "b" and 50 <= r["x"] <= 54 and 1 <= r["y"] <= 3 for r in grown)
+
+
+def test_a_constant_feature_scales_to_zero(spark):
+    fit, rows = spark.createDataFrame([(5.0,), (5.0,)], "x double"), spark.createDataFrame([(8.0,), (5.0,)], "x double")
+    for scale in (X.standardize_population, X.standardize_sample):
+        assert [r["x"] for r in scale(fit, rows, ["x"]).collect()] == [0.0, 0.0]
