@@ -68,13 +68,26 @@ def test_knn_equals_brute_force_with_duplicates(spark):
     # Made-up points with exact duplicates and distance ties.
     pts = [(i, float(i % 4), float(i // 4 % 3)) for i in range(40)]
     df = spark.createDataFrame(pts, "id long, x double, y double")
-    got = {(r["id"], r["rank"]): (r["neighbor_id"], r["distance"]) for r in N.knn(df, ["x", "y"], 3, cell_target=4).collect()}
+    got = {(r["id"], r["rank"]): (r["neighbor_id"], r["distance"]) for r in N.knn(df, ["x", "y"], 3, leaf_size=4).collect()}
     for i, x, y in pts:
         others = sorted(((math.hypot(x - a, y - b), j) for j, a, b in pts if j != i))
         for rank, (d, j) in enumerate(others[:3], start=1):
             assert got[(i, rank)] == (j, d)
 
 
+def test_knn_with_a_crowd_outliers_and_small_groups(spark):
+    # Made-up points: 60 copies of one place, a line of points, two far outliers and a group of four rows.
+    pts = [(i, "a", 1.0, 1.0) for i in range(60)] + [(60 + i, "a", float(i), 2.0) for i in range(60)]
+    pts += [(200, "a", 1e6, 0.0), (201, "a", -1e6, 5.0)] + [(300 + i, "b", float(i * i), 0.0) for i in range(4)]
+    df = spark.createDataFrame(pts, "id long, class string, x double, y double")
+    got = {(r["id"], r["rank"]): r["neighbor_id"] for r in N.knn(df, ["x", "y"], 5, within=["class"], leaf_size=16).collect()}
+    want = {}
+    for i, c, x, y in pts:
+        others = sorted((math.sqrt((x - a) ** 2 + (y - b) ** 2), j) for j, d, a, b in pts if j != i and c == d)
+        want |= {(i, rank): j for rank, (_, j) in enumerate(others[:5], start=1)}
+    assert got == want
+
+
 def test_smote_grows_classes_between_parents(spark):
     rows = [("A", float(i), float(i * 2)) for i in range(12)] + [("B", 100.0 + i, 50.0) for i in range(7)]
     df = spark.createDataFrame(rows, "class string, x double, y double")
