@@ -115,7 +115,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", size_col: str = "size",
     split = buckets.withColumn("_before", before).join(plan, "_pattern").where("_before <= _rest and _rest < _before + _words")
     split = split.select("_pattern", F.col("_bucket").alias("_split"), "_before")
     plan = plan.join(split, "_pattern", "left")
-    rows = rows.join(plan, "_pattern")
+    rows = rows.join(F.broadcast(plan), "_pattern")  # a row per pattern, made of the totals on the driver
     whole = rows.where("_bucket <> _split or _split is null")
     whole = whole.withColumn("_extra", F.when(F.col("_bucket") < F.col("_split"), F.col(size_col)).otherwise(0))
     running = F.sum(size_col).over(Window.partitionBy("_pattern", "_bucket").orderBy("_place", id_col)
