@@ -1,13 +1,12 @@
-"""Benchmark items inside training texts: rare word seeds, then local alignment.
+"""Benchmark items inside training texts: shared word seeds, then local alignment.
 
-A text becomes a candidate when it shares one of an item's rare word runs.  Smith-Waterman
-alignment around the shared run then scores how much of the item the text holds, edits and
+A text becomes a candidate when it shares any run of four words with an item.  Smith-Waterman
+alignment around the shared runs then scores how much of the item the text holds, edits and
 paraphrases included.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from itertools import repeat
 from math import ceil
 
@@ -17,12 +16,9 @@ from pyspark.sql import functions as F
 
 from skysift.llm.arrow import map_slices
 from skysift.llm.licences import split_words
-from skysift.llm.storage import saved
 from skysift.llm.words import shingles, word_codes
-from skysift.session import shared_dir
 
 SEED_WORDS = 4
-STRETCH = 5  # seeds in a row of which the rarest is used
 MATCH, MISS, GAP = 2.0, -1.0, 1.0
 
 
@@ -45,22 +41,27 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[float, int]:
     return best, end
 
 
-def place_item(item: np.ndarray, text: np.ndarray, starts: list[int]) -> tuple[float, int, int]:
-    """(score, first word, last word) of the item's best copy near any of the expected starts."""
-    pad = len(item) // 4 + 4
+def place_item(item: np.ndarray, text: np.ndarray, starts: list[int], least: float) -> tuple[float, int, int]:
+    """(score, first word, last word) of the item's best copy near any of the expected starts.
+
+    The text around a start reaches as far as a copy that scores ``least`` can be stretched by
+    added words.  Where it holds too few of the item's words for that score, it is not aligned.
+    """
+    pad = ceil(MATCH * len(item) * (1 - least) / GAP)
     best = (0.0, 0, 0)
-    starts = sorted(set(starts))
     at = 0
     while at < len(starts):
         low = starts[at]
         while at + 1 < len(starts) and starts[at + 1] - low <= pad:
             at += 1
         lo, hi = max(0, low - pad), min(len(text), starts[at] + len(item) + pad)
+        at += 1
+        if np.isin(item, text[lo:hi]).sum() < least * len(item):
+            continue
         score, end = align(item, text[lo:hi])
         if score > best[0]:
             back = align(item[::-1], text[lo:lo + end][::-1])[1]
             best = (score, lo + end - back, lo + end - 1)
-        at += 1
     return best[0] / (MATCH * len(item)), best[1], best[2]
 
 
@@ -73,7 +74,6 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, id_col: str = "do
     match nothing, as do NULL and empty texts.  The benchmark is taken in blocks of about
     ``block_words`` words, each against all texts, so task memory is bounded whatever its size.
     """
-    shared_dir(docs.sparkSession)
     words = benchmark.agg(F.sum(F.size(F.split(F.coalesce(item_text, F.lit("")), " ")))).first()[0] or 0
     blocks = max(1, ceil(words / block_words))
     found = None
@@ -91,57 +91,45 @@ def _hits_of_block(docs: DataFrame, items: list[tuple], item_type: str, least: f
     id_type = docs.schema[id_col].dataType.simpleString()
     coded = [(item, word_codes(b" ".join(words))) for item, words in items]
     vocabulary = {word: int(code) for (_, words), (_, codes) in zip(items, coded, strict=True) for word, code in zip(words, codes, strict=True)}
-    places = defaultdict(list)  # seed -> (item number, position)
-    for n, (_, codes) in enumerate(coded):
-        for position, seed in enumerate(shingles(codes, SEED_WORDS).view(np.int64).tolist()):
-            places[seed].append((n, position))
-    seeds = np.array(sorted(places), dtype=np.int64)
-
-    def seeds_in(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        codes = np.fromiter(map(vocabulary.get, words, repeat(0)), np.uint64, len(words))
+    own = [shingles(codes, SEED_WORDS).view(np.int64) for _, codes in coded]
+    every = np.concatenate([np.zeros(0, np.int64), *own])
+    order = np.argsort(every, kind="stable")
+    seeds, first, times = np.unique(every[order], return_index=True, return_counts=True)
+    item_at = np.repeat(np.arange(len(own)), [len(o) for o in own])[order]  # of each seed's places: the item
+    inside = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(o)) for o in own)])[order]  # and the position in it
+
+    def expected_starts(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(item number, where the item would start), sorted, for every seed that the text shares."""
+        none = np.zeros(0, np.int64)
         if len(codes) < SEED_WORDS or not len(seeds):
-            return codes, codes[:0].view(np.int64), np.zeros(0, np.int64)
+            return none, none
         known_word = codes != 0
         full = known_word[SEED_WORDS - 1:].copy()
         for j in range(SEED_WORDS - 1):
             full &= known_word[j:len(codes) - SEED_WORDS + 1 + j]
         at = np.flatnonzero(full)
         if not len(at):
-            return codes, codes[:0].view(np.int64), at
+            return none, none
         values = shingles(codes, SEED_WORDS).view(np.int64)[at]
-        hit = seeds[np.minimum(np.searchsorted(seeds, values), len(seeds) - 1)] == values
-        return codes, values[hit], at[hit]
-
-    def candidates(ids, texts):
-        out = []
-        for i, text in zip(ids, texts, strict=True):
-            _, values, _ = seeds_in(fold(text))
-            if len(values):
-                out.append((i, text, np.unique(values).tolist()))
-        return out
-
-    texts = map_slices(docs, candidates, f"`{id_col}` {id_type}, text string, seeds array<long>").transform(saved)
-    common = dict(texts.select(F.explode("seeds").alias("s")).groupBy("s").agg(F.count("*")).collect())
-    rare = set()
-    for _, codes in coded:
-        own = shingles(codes, SEED_WORDS).view(np.int64).tolist()
-        for at in range(max(1, len(own) - STRETCH + 1)):
-            rare.add(min(own[at:at + STRETCH], key=lambda s: (common.get(s, 0), s)))
+        seed = np.minimum(np.searchsorted(seeds, values), len(seeds) - 1)
+        hit = seeds[seed] == values
+        seed, at = seed[hit], at[hit]
+        n = times[seed]
+        place = np.arange(n.sum()) + np.repeat(first[seed] - np.cumsum(n) + n, n)
+        pairs = np.unique(np.stack([item_at[place], np.repeat(at, n) - inside[place]]), axis=1)
+        return pairs[0], pairs[1]
 
     def score(ids, texts):
         out = []
         for i, text in zip(ids, texts, strict=True):
-            codes, values, at = seeds_in(fold(text))
-            starts = defaultdict(list)
-            for seed, position in zip(values.tolist(), at.tolist(), strict=True):
-                if seed in rare:
-                    for n, inside in places[seed]:
-                        starts[n].append(position - inside)
-            for n, expected in starts.items():
-                share, first, last = place_item(coded[n][1], codes, expected)
+            words = fold(text)
+            codes = np.fromiter(map(vocabulary.get, words, repeat(0)), np.uint64, len(words))
+            numbers, starts = expected_starts(codes)
+            shared, begins = np.unique(numbers, return_index=True)
+            for n, expected in zip(shared.tolist(), np.split(starts, begins[1:]), strict=False):
+                share, first_word, last_word = place_item(coded[n][1], codes, expected.tolist(), least)
                 if share >= least:
-                    out.append((i, coded[n][0], share, first, last))
+                    out.append((i, coded[n][0], share, first_word, last_word))
         return out
 
-    return map_slices(texts.select(id_col, "text"), score,
-                      f"`{id_col}` {id_type}, item_id {item_type}, score double, first_word int, last_word int")
+    return map_slices(docs, score, f"`{id_col}` {id_type}, item_id {item_type}, score double, first_word int, last_word int")
