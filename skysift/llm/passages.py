@@ -27,8 +27,9 @@ from skysift.session import shared_dir
 CHUNK_WORDS = 24
 WINDOW = 26
 REACH = CHUNK_WORDS + WINDOW
+SIMILAR = 0.8  # Jaccard similarity from which documents are near copies
 COPY_ORDERS = 64
-COPY_SHARE = 0.7  # of these orders in which near copies (similarity 0.8) agree, less two standard deviations
+COPY_SHARE = 0.7  # of these orders in which near copies agree, less two standard deviations
 _WORD = re.compile(r"[^ \t\n\r\x0b\x0c]+")
 
 
@@ -114,11 +115,56 @@ def _near_copies(a: bytes, b: bytes) -> bool:
     return (np.frombuffer(a, np.int32) == np.frombuffer(b, np.int32)).mean() >= COPY_SHARE
 
 
-def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", spare_copies: bool = False) -> DataFrame:
+def _ranges_to_cut(texts: DataFrame, found: DataFrame, least_words: int) -> DataFrame:
+    """The ranges of ``found`` without those that near copies share with their originals.
+
+    A document is a near copy if, with all other cuts made, its similarity to a likely original
+    is at least ``SIMILAR``.  A document that is none is cut, which can part others from it;
+    those are compared again, until no more are cut.
+    """
+    row, original = ["doc", "version"], ["holder", "holder_version"]
+    ranges = found.where("holder is null").select(*row, "first", "last")
+    shared = found.where("holder is not null")
+    pairs = shared.select(*row, *original).distinct().transform(saved)
+    compared = pairs
+    cut = None
+    while not compared.isEmpty():
+        rows = compared.select(*row).union(compared.select(*original)).distinct().transform(saved)
+        held = texts.where(key_filter(rows, *row)(*row)).join(rows, row, "left_semi").dropDuplicates(row)
+        places = ranges.join(rows, row, "left_semi").groupBy(*row).agg(F.collect_set(F.struct("first", "last")).alias("ranges"))
+
+        def spell(docs, versions, texts, ranges):
+            return [(d, v, np.unique((shingles(word_codes(_cut(t, r, least_words).lower())) >> np.uint64(32)).astype(np.uint32)).tobytes())
+                    for d, v, t, r in zip(docs, versions, texts, ranges, strict=True)]
+
+        sets = map_slices(held.join(places, row, "left").select(*row, "text", "ranges"), spell,
+                          "doc long, version long, words binary", rows=64).transform(saved)
+
+        def judge(docs, versions, words, words_0):
+            out = []
+            for d, v, a, b in zip(docs, versions, words, words_0, strict=True):
+                a, b = np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)
+                common = len(np.intersect1d(a, b, assume_unique=True))
+                out.append((d, v, common >= SIMILAR * (len(a) + len(b) - common)))
+            return out
+
+        both = compared.join(sets.toDF(*original, "words_0"), original).join(sets, row)
+        judged = map_slices(both.select(*row, "words", "words_0"), judge, "doc long, version long, similar boolean", rows=64)
+        fresh = judged.groupBy(*row).agg(F.max("similar").alias("similar")).where("not similar").select(*row).transform(saved)
+        cut = fresh if cut is None else cut.union(fresh)
+        ranges = ranges.union(shared.join(fresh, row, "left_semi").select(*row, "first", "last"))
+        parted = pairs.join(fresh.toDF(*original), original, "left_semi").select(*row).distinct().join(cut, row, "left_anti")
+        compared = pairs.join(parted, row, "left_semi").transform(saved)
+    return ranges
+
+
+def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", spare_copies: bool = False,
+                      least_words: int = 50) -> DataFrame:
     """(doc, version, first, last) word ranges that also stand in a document with a smaller id.
 
     ``version`` is the hash of the text, so that repeated ids keep apart.  Ranges may overlap.
-    With ``spare_copies``, what a near copy shares with its original does not count.
+    With ``spare_copies``, what a near copy shares with its original does not count; near copies
+    are told by what is left of both once ranges of ``least_words`` words or more are cut.
     """
     shared_dir(docs.sparkSession)
     slim = docs.where(F.col(id_col).isNotNull()).select(
@@ -150,22 +196,26 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     pieces = map_slices(concerned.join(marks, ["doc", "version"]).select("doc", "version", "text", "marks"), cut,
                         "hash long, owned boolean, doc long, version long, pos int, likeness binary, before binary, after binary", rows=64)
-    first = pieces.where("owned").groupBy("hash").agg(F.min(F.struct("likeness", "before", "after")).alias("first"))
-    first = first.select("hash", *[F.col("first")[c].alias("first_" + c) for c in ("likeness", "before", "after")])
+    held = ("likeness", "before", "after", "doc", "version")
+    first = pieces.where("owned").groupBy("hash").agg(F.min(F.struct(*held)).alias("first"))
+    first = first.select("hash", *[F.col("first")[c].alias("first_" + c) for c in held])
     pairs = pieces.where("not owned").join(first, "hash").drop("hash", "owned")
 
     def compare(*columns):
         out = []
-        for doc, version, pos, likeness, before, after, likeness_0, before_0, after_0 in zip(*columns, strict=True):
-            if spare_copies and _near_copies(likeness, likeness_0):
-                continue
+        for doc, version, pos, likeness, before, after, likeness_0, before_0, after_0, *holder in zip(*columns, strict=True):
+            if not (spare_copies and _near_copies(likeness, likeness_0)):
+                holder = None, None
             behind = _agreeing(after, after_0)
             ahead = _agreeing(before[::-1], before_0[::-1])
             if behind:
-                out.append((doc, version, pos - ahead, pos + behind))
+                out.append((doc, version, pos - ahead, pos + behind, *holder))
         return out
 
-    return map_slices(pairs, compare, "doc long, version long, first int, last int", rows=1024)
+    found = map_slices(pairs, compare, "doc long, version long, first int, last int, holder long, holder_version long", rows=1024)
+    if spare_copies:
+        return _ranges_to_cut(slim, found.distinct().transform(saved), least_words)
+    return found.drop("holder", "holder_version")
 
 
 def merge_ranges(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -192,6 +242,10 @@ def remove_ranges(text: str, ranges: list[tuple[int, int]], least: int) -> str:
     return "".join([*kept, text[at:]]).strip()
 
 
+def _cut(text: str, ranges: Iterable | None, least: int) -> str:
+    return text if ranges is None else remove_ranges(text, [(r["first"], r["last"]) for r in ranges], least)
+
+
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 50,
                            spare_copies: bool = False) -> DataFrame:
     """All rows of ``docs`` with later copies of shared passages cut out of ``text_col``.
@@ -202,7 +256,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     ``spare_copies``, a document that copies another as a whole keeps what they share, for a
     later step that removes near copies as documents instead of leaving shreds of them.
     """
-    ranges = repeated_passages(docs, id_col, text_col, spare_copies).groupBy("doc", "version").agg(
+    ranges = repeated_passages(docs, id_col, text_col, spare_copies, least_words).groupBy("doc", "version").agg(
         F.collect_set(F.struct("first", "last")).alias("_ranges")).transform(saved)
     doc, version = F.col(id_col).cast("long"), F.xxhash64(text_col)
     concerned = F.coalesce(key_filter(ranges, "doc", "version")(doc, version), F.lit(False))
@@ -211,7 +265,6 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, all_ranges: pd.Series) -> pd.Series:
-        return pd.Series([text if ranges is None else remove_ranges(text, [(r["first"], r["last"]) for r in ranges], least_words)
-                          for text, ranges in zip(texts, all_ranges, strict=True)], dtype=object)
+        return pd.Series([_cut(text, ranges, least_words) for text, ranges in zip(texts, all_ranges, strict=True)], dtype=object)
 
     return docs.where(~concerned).union(joined.withColumn(text_col, cut(text_col, "_ranges")).select(docs.columns))
