@@ -35,12 +35,15 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each class of near copies, the one with the smallest id.
 
-    Rows that repeat an id are one document.  Rows without an id stay.
+    Rows are told apart by id and text: those that repeat both are one document, those that
+    repeat an id only are compared like any others.  Rows without an id stay.
     """
-    classes = near_duplicate_classes(docs)
-    copies = classes.where("doc_id <> class_id").select("doc_id").distinct()
-    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
-    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).union(kept.where("doc_id is null"))
+    rows = docs.where("doc_id is not null").withColumn("version", F.xxhash64("text"))
+    classes = near_duplicate_classes(rows, id_col="version").select("version", "class_id").distinct()
+    ids = rows.groupBy("version").agg(F.min("doc_id").alias("doc_id"))
+    first = ids.join(classes, "version").groupBy("class_id").agg(F.min(F.struct("doc_id", "version")).alias("first"))
+    kept = rows.join(first.select("first.*"), ["doc_id", "version"], "left_semi").dropDuplicates(["doc_id", "version"])
+    return kept.select(docs.columns).union(docs.where("doc_id is null"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
