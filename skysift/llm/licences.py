@@ -36,8 +36,29 @@ TEMPLATES = {
            "that the following conditions are met",
     "cc-by-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     "cc-by-nc-4.0": "Licensed under CC BY-NC 4.0.",
+    "lgpl": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+            "General Public License as published by the Free Software Foundation",
+    "agpl": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+            "General Public License as published by the Free Software Foundation",
+    "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
+               "was not distributed with this file, You can obtain one at",
+    "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+           "granted, provided that the above copyright notice and this permission notice appear in all copies",
+    "epl": "This program and the accompanying materials are made available under the terms of the Eclipse Public License",
+    "bsl-1.0": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software "
+               "and accompanying documentation covered by this license (the Software) to use, reproduce, display, "
+               "distribute, execute, and transmit the Software",
+    "zlib": "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be "
+            "held liable for any damages arising from the use of this software",
+    "unlicense": "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, "
+                 "publish, use, compile, sell, or distribute this software",
+    "cc0-1.0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to "
+               "this work",
 }
 
+# The GNU notices differ in the name of the licence only, so that name tells them apart.
+GNU_NAMES = {"gpl": (b"gnu general",), "lgpl": (b"gnu lesser", b"gnu library"), "agpl": (b"gnu affero",)}
+
 # Lower-cases A-Z and turns every other ASCII byte that is no digit or letter into a space.
 _FOLD = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 
@@ -155,6 +176,19 @@ def chain_spans(found, automaton: SuffixAutomaton, sizes: list[int], gap: int, s
     return sorted(done, key=lambda d: (d["first_word"], d["template"]))
 
 
+def name_gnu_notices(spans: list[dict], words: list[bytes]) -> list[dict]:
+    """``spans`` without GNU notices that name another GNU licence; one that names none is the GPL's."""
+    kept = []
+    for span in spans:
+        if span["template"] in GNU_NAMES:
+            notice = b" ".join(words[span["first_word"]:span["last_word"] + 2])
+            named = {label for label, names in GNU_NAMES.items() if any(name in notice for name in names)}
+            if span["template"] not in (named or {"gpl"}):
+                continue
+        kept.append(span)
+    return kept
+
+
 def phrase_places(words: list[bytes], phrases: dict[str, str]) -> list[tuple[int, str]]:
     """(start, label) of every place where a phrase's words stand consecutively."""
     line = b" " + b" ".join(words) + b" "
@@ -186,7 +220,8 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         for i, text in zip(ids, texts, strict=True):
             words = split_words(text)
             places = [{"word": w, "label": label} for w, label in phrase_places(words, phrases)]
-            out.append((i, len(words), places, chain_spans(automaton.passages(words, least_words), automaton, sizes, gap, share)))
+            spans = chain_spans(automaton.passages(words, least_words), automaton, sizes, gap, share)
+            out.append((i, len(words), places, name_gnu_notices(spans, words)))
         return out
 
     kind = docs.schema[id_col].dataType.simpleString()
