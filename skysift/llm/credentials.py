@@ -28,7 +28,9 @@ ASSIGN_NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 LOGIN = re.compile(r"""\b(?:user(?:name)?|login|client_?id|account)["']?\x20*[:=]\x20*["']?[\w.@+-]{3,}""", re.I | re.A)
-OPAQUE = re.compile(r"(?<![\w+/=-])(?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])[A-Za-z0-9+/]{40}(?![\w+/-])", re.A)
+OPAQUE = re.compile(r"(?<![\w+/=-])(?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])"
+                    r"(?:(?=[A-Z0-9+/]*[a-z])[A-Za-z0-9+/]{20,}+|[A-Za-z0-9+/]{40,}+)={0,2}(?![\w+/-])", re.A)
+ACCESS_SECRET = 40  # characters of the secret that belongs to an access key
 ENDPOINT = re.compile(r"\b[a-z][a-z0-9+.-]{1,15}://[^\s\"'<>]{4,}", re.I | re.A)
 SCOPE_BREAK = re.compile(r"\n[ \t]*\n")
 
@@ -60,7 +62,11 @@ def linked_weak_spans(text: str, strong: list[Span], reach: int) -> list[Span]:
     weak = [Span("endpoint", *m.span()) for m in ENDPOINT.finditer(text)] if "://" in text else []
     weak += [Span("login", *m.span()) for m in LOGIN.finditer(text)]
     if strong or weak:
-        weak += [Span("opaque", *m.span()) for m in OPAQUE.finditer(text)]
+        urls = [(s.start, s.end) for s in weak if s.kind == "endpoint"]
+        for m in OPAQUE.finditer(text):
+            i = bisect_left(urls, (m.start() + 1,)) - 1
+            if i < 0 or urls[i][1] <= m.start() or len(m[0].rstrip("=")) == ACCESS_SECRET:  # other parts of an address are its path
+                weak.append(Span("opaque", *m.span()))
     if not weak or len(weak) + len(strong) < 2:
         return []
     breaks = [m.start() for m in SCOPE_BREAK.finditer(text)]
