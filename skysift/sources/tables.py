@@ -98,6 +98,18 @@ def file_status(spark: SparkSession, path: str):
     return fs.makeQualified(hpath).toString(), fs.getFileStatus(hpath) if fs.exists(hpath) else None
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str, **options) -> DataFrame:
+    """The rows of one table as a stream over its files; ``options`` are those of the file source."""
+    path = table_path(data_dir, name)
+    schema = SCHEMAS.get(name) or spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema).options(**options)
+    status = file_status(spark, path)[1]
+    if status is not None and status.isDirectory():
+        return reader.parquet(path)
+    # A single file: stream the folder, restricted to that file name.
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/"))
+
+
 def input_tag(spark: SparkSession, data_dir: str, table: str) -> str:
     """A short name for a table, so that outputs and checkpoints of different inputs keep apart.
 
