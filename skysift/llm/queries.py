@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skysift.llm.credentials import BASE_KINDS, find_credentials, span_list
 from skysift.llm.decontamination import find_benchmark_text
 from skysift.llm.embeddings import embedding_classes
+from skysift.llm.filter_audit import audit_filters
 from skysift.llm.licences import scan_licences
 from skysift.llm.mixing import mix_sources
 from skysift.llm.near_duplicates import near_duplicate_classes
+from skysift.llm.packing import place_pieces, token_pieces
 from skysift.llm.passages import drop_repeated_passages
 from skysift.llm.quality import document_statistics, fit_quality, score_quality
 from skysift.llm.toxicity import fit_toxicity, toxicity_grade
+from skysift.session import job_dir
 from skysift.sources.tables import read_table
 
 HOLD_OUT = 5  # one id in five takes no part in fitting
@@ -93,3 +98,18 @@ def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", F.size("places").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
                         F.array_max(starts).alias("last_word"), joined(named).alias("base_labels"),
                         joined(F.concat(named, covered)).alias("labels"), score.alias("score"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of every document lies in training sequences of 2048 tokens, with a checksum of its ids.
+
+    The vocabulary is ``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names.
+    """
+    pieces = token_pieces(read_table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    sized = pieces.select("doc", "piece", "start", (F.octet_length("tokens") / 4).cast("long").alias("length"), F.crc32("tokens").alias("ids_crc32"))
+    return place_pieces(sized).withColumnRenamed("doc", "doc_id")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five document filters remove in each of their 120 orders, per language."""
+    return audit_filters(spark, data_dir, job_dir(spark, "filter-audit", fresh=True))
