@@ -10,7 +10,6 @@ left.  Every piece finds its place in the plan by its number among those of its
 from __future__ import annotations
 
 import os
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -23,11 +22,12 @@ from skysift.session import shared_dir
 
 CAPACITY = 2048
 LANES = 64  # parts in which pieces of one length are numbered
-REMEMBERED = 1 << 20  # words whose ids a worker keeps at hand
+REMEMBERED = 1 << 23  # characters of the words whose ids a worker keeps at hand
+TOGETHER = 64  # words encoded in one call
 
 
-class WordIds(dict):
-    """Token ids of the words between blanks, each encoded once.
+class WordIds:
+    """Token ids of texts, put together from those of their words, each encoded once.
 
     Right for tokenizers that drop white space and never join text across it.
     """
@@ -37,17 +37,26 @@ class WordIds(dict):
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task a core
         self.tokenizer = Tokenizer.from_file(path)
-
-    def __missing__(self, word: str) -> list[int]:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        self[word] = ids
-        return ids
-
-    def of(self, text: str) -> np.ndarray:
-        words = text.replace("\n", " ").split(" ")
-        return np.fromiter(chain.from_iterable(map(self.__getitem__, words)), "<u4")
+        self.known, self.held = {"": b""}, 0
+
+    def learn(self, words: set[str]) -> None:
+        if self.held > REMEMBERED:
+            self.known, self.held = {"": b""}, 0
+        new = list(words.difference(self.known))
+        for at in range(0, len(new), TOGETHER):
+            part = new[at:at + TOGETHER]
+            done = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
+            starts = np.cumsum([len(w) + 1 for w in part])  # where the next word begins
+            cuts = np.searchsorted([first for first, _ in done.offsets], [0, *starts]) * 4
+            ids = np.array(done.ids, "<u4").tobytes()
+            self.known.update(zip(part, (ids[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)), strict=True))
+            self.held += int(starts[-1])
+
+    def of(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text as unsigned 32-bit little-endian numbers."""
+        words = [(t or "").replace("\n", " ").split(" ") for t in texts]
+        self.learn(set().union(*words))
+        return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
 _loaded: dict[str, WordIds] = {}
@@ -64,9 +73,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
     def cut(ids, texts):
         words = _loaded.get(tokenizer) or _loaded.setdefault(tokenizer, WordIds(tokenizer))
         out = []
-        for doc, text in zip(ids, texts, strict=True):
-            tokens = np.append(words.of(text or ""), np.uint32(end))
-            out += [(doc, i, s, tokens[s:s + capacity].tobytes()) for i, s in enumerate(range(0, len(tokens), capacity))]
+        for doc, tokens in zip(ids, words.of(texts), strict=True):
+            tokens += end.to_bytes(4, "little")
+            out += [(doc, i, s, tokens[4 * s:4 * (s + capacity)]) for i, s in enumerate(range(0, len(tokens) // 4, capacity))]
         return out
 
     return map_slices(docs.select(F.col(id_col).cast("long"), text_col), cut, "doc long, piece int, start long, tokens binary", 64)
