@@ -25,6 +25,9 @@ REPEATED, GOOD, TOXIC = 16, 32, 64
 WORD = r"[^\x20\x09-\x0D]+"
 FIRST, LATER, NO_ID = 0, 1, 2
 COMBINED = pa.schema({"text_key": pa.string(), "id": pa.int64(), "standing": pa.int32(), "part": pa.string(), "mask": pa.int32(), "n": pa.int64()})
+STATE = "texts array<string>, ids array<long>, parts array<string>, masks array<int>, counts array<long>"
+TEXTS_PER_GROUP = 32
+COMBINED = pa.schema({"text_key": pa.string(), "id": pa.int64(), "standing": pa.int32(), "part": pa.string(), "mask": pa.int32(), "n": pa.int64()})
 _STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKS = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -54,34 +57,34 @@ def combined_copies(batches):
         yield from pa.Table.from_pandas(counted.rename(columns={"size": "n"}), COMBINED, preserve_index=False).to_batches()
 
 
-def update_text(key, frames, state):
-    """Changes to the counts of masks when documents with one text arrive.
+def update_texts(key, frames, state):
+    """Changes to the counts of masks when documents with texts of one group arrive.
 
-    The state holds the smallest id so far and the counts of its rows.
+    The state lists, for each text of the group, the documents that hold its smallest id so far.
     """
-    least, holders = None, []
+    holders = {}
     if state.exists:
-        least, *held = state.get
-        holders = list(zip(*held, strict=True))
+        for text, number, part, mask, n in zip(*state.get, strict=True):
+            holders.setdefault(text, (number, []))[1].append((part, mask, n))
     changes = Counter()
     for rows in frames:
-        for number, standing, part, mask, n in rows[["id", "standing", "part", "mask", "n"]].itertuples(index=False, name=None):
+        for text, number, standing, part, mask, n in zip(*(rows[c].tolist() for c in COMBINED.names), strict=True):
+            least, held = holders.get(text, (None, []))
             repeated = standing == LATER or (standing == FIRST and least is not None and number > least)
             changes[part, mask | (REPEATED if repeated else 0)] += n
             if standing == FIRST and not repeated:
-                if least is not None and number < least:
-                    for old_part, old_mask, old in holders:  # they repeat an earlier document now
+                if number != least:
+                    for old_part, old_mask, old in held:  # they repeat an earlier document now
                         changes[old_part, old_mask] -= old
                         changes[old_part, old_mask | REPEATED] += old
-                    holders = []
-                least = number
-                holders.append((part, mask, n))
-    if least is not None:
-        state.update((int(least), *([kind(h[i]) for h in holders] for i, kind in enumerate((str, int, int)))))
+                    held = []
+                holders[text] = number, [*held, (part, mask, n)]
+    if holders:
+        state.update(tuple(map(list, zip(*((t, i, *h) for t, (i, held) in holders.items() for h in held), strict=True))))
     yield pd.DataFrame([(p, m, n) for (p, m), n in changes.items() if n], columns=["part", "mask", "n"])
 
 
-def count_masks(docs: DataFrame, labels: DataFrame, folder: str, id_col: str = "doc_id", text_col: str = "text",
+def count_masks(docs: DataFrame, labels: DataFrame, folder: str, groups: int, id_col: str = "doc_id", text_col: str = "text",
                 part_col: str = "lang") -> DataFrame:
     """(part, mask, n): how many documents of the stream ``docs`` fail which filters.
 
@@ -90,6 +93,10 @@ def count_masks(docs: DataFrame, labels: DataFrame, folder: str, id_col: str = "
     text or part counts as empty; documents without an id are neither repeats nor repeated.  Texts are
     compared by their SHA-256.  Copies are combined before they are sent to the task that
     holds the text's state, so a text that fills much of the corpus costs that task little.
+
+    The states of texts are kept in ``groups`` by their hash, a few dozen together, since each
+    group costs a call; their number must stay the same for a folder.  They are held by the state store
+    that the session names (``spark.sql.streaming.stateStore.providerClass``); RocksDB keeps them on disk.
     """
     spark = docs.sparkSession
     known = labels.groupBy(F.col(id_col).alias("id")).agg(
@@ -99,21 +106,16 @@ def count_masks(docs: DataFrame, labels: DataFrame, folder: str, id_col: str = "
                        failed_filters(text).alias("mask")).join(known, "id", "left")
     rows = rows.select("text_key", F.coalesce("id", F.lit(0)).alias("id"), F.col("id").isNotNull().alias("known"), "part",
                        (F.col("mask") + F.coalesce("flags", F.lit(0))).alias("mask"))
-    changes = (rows.mapInArrow(combined_copies, from_arrow_schema(COMBINED)).groupBy("text_key")
-               .applyInPandasWithState(update_text, "part string, mask int, n long", "least long, parts array<string>, masks array<int>, counts array<long>",
-                                       "update", GroupStateTimeout.NoTimeout))
+    changes = (rows.mapInArrow(combined_copies, from_arrow_schema(COMBINED))
+               .withColumn("text_group", F.pmod(F.xxhash64("text_key"), F.lit(groups))).groupBy("text_group")
+               .applyInPandasWithState(update_texts, "part string, mask int, n long", STATE, "update", GroupStateTimeout.NoTimeout))
 
     def enter(batch: DataFrame, number: int) -> None:
         """Writing a batch again replaces it, so a restart counts nothing twice."""
         batch.groupBy("part", "mask").agg(F.sum("n").alias("n")).write.mode("overwrite").parquet(f"{folder}/counts/batch={number}")
 
-    before = spark.conf.get(_STORE)
-    spark.conf.set(_STORE, _ROCKS)  # state on disk, not in the executors' memory
-    try:
-        (changes.writeStream.foreachBatch(enter).outputMode("update").option("checkpointLocation", f"{folder}/progress")
-         .trigger(availableNow=True).start().awaitTermination())
-    finally:
-        spark.conf.set(_STORE, before)
+    (changes.writeStream.foreachBatch(enter).outputMode("update").option("checkpointLocation", f"{folder}/progress")
+     .trigger(availableNow=True).start().awaitTermination())
     counts = spark.read.schema("part string, mask int, n long").parquet(f"{folder}/counts")
     return counts.groupBy("part", "mask").agg(F.sum("n").alias("n")).where("n <> 0")
 
@@ -148,4 +150,5 @@ def filter_orders(masks: DataFrame) -> DataFrame:
 def audit_filters(spark: SparkSession, data_dir: str, folder: str, batch_bytes: int = 1 << 38) -> DataFrame:
     """The filters' interaction over the ``documents`` of a data folder, read at most ``batch_bytes`` at a time."""
     docs = stream_table(spark, data_dir, "documents", maxBytesPerTrigger=batch_bytes)
-    return filter_orders(count_masks(docs, read_table(spark, data_dir, "labels"), folder))
+    groups = 1 + read_table(spark, data_dir, "documents").count() // TEXTS_PER_GROUP
+    return filter_orders(count_masks(docs, read_table(spark, data_dir, "labels"), folder, groups))

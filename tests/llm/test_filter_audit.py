@@ -42,7 +42,7 @@ def test_smaller_ids_that_arrive_later_take_counts_back(spark):
         if number == 1:
             continue  # two files at once
         stream = spark.readStream.schema(DOCS).option("maxFilesPerTrigger", 1).parquet(f"{folder}/docs")
-        masks = count_masks(stream, table, f"{folder}/state")
+        masks = count_masks(stream, table, f"{folder}/state", 3)
         assert {(r["part"], r["mask"]): r["n"] for r in masks.collect()} == plain_masks(docs, labels)
     assert any(mask & REPEATED for _, mask in plain_masks(docs, labels))
 
@@ -70,5 +70,5 @@ def test_orders_match_filters_applied_one_by_one(spark):
 def test_no_documents(spark):
     folder = tempfile.mkdtemp(prefix="audit-")
     spark.createDataFrame([], DOCS).write.parquet(f"{folder}/docs")
-    masks = count_masks(spark.readStream.schema(DOCS).parquet(f"{folder}/docs"), spark.createDataFrame([], LABELS), f"{folder}/state")
+    masks = count_masks(spark.readStream.schema(DOCS).parquet(f"{folder}/docs"), spark.createDataFrame([], LABELS), f"{folder}/state", 3)
     assert filter_orders(masks).isEmpty()
