@@ -24,7 +24,7 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import IndexToString, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skysift.operators import evaluation as E
@@ -105,9 +105,10 @@ def model_labels(model: PipelineModel) -> list[str]:
     return list(model.stages[0].labels)
 
 
-def scoring_input(df: DataFrame, label: str = "class") -> DataFrame:
-    """Rows to score need a label column for the indexer stage; unlabelled rows get a known one."""
-    return df if label in df.columns else df.withColumn(label, F.lit(None).cast("string"))
+def label_dictionary(spark: SparkSession, models: dict[str, PipelineModel]) -> DataFrame:
+    """(route, label_index, class_name): the class behind each code of each named model, as it replies with it."""
+    rows = [(name, i, label) for name, model in models.items() for i, label in enumerate(model_labels(model))]
+    return spark.createDataFrame(rows, "route string, label_index int, class_name string")
 
 
 def predict(model: PipelineModel, df: DataFrame, keep_invalid: bool = False) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,15 +22,13 @@ from skysift.operators import neighbors as N
 from skysift.operators import sampling as S
 from skysift.plans.catalog import clean_photometric
 from skysift.plans.neighbors import export_rows
-from skysift.schema import BANDS5, BANDS_COLORS9, BANDS_REDSHIFT6, COLORS, SPECTRO8, TIE_BREAK
+from skysift.schema import BANDS_COLORS9, BANDS_REDSHIFT6, COLORS, FEATURE_SETS, SPECTRO8, TIE_BREAK
 from skysift.session import job_dir, shared_dir
 from skysift.sources import tables
 
 SEED = 42
 # Independent model fits submitted to the cluster at once by the comparison job.
 CONCURRENT_FITS = 4
-FEATURE_SETS = {"bands5": BANDS5, "bands_redshift6": BANDS_REDSHIFT6, "bands_colors9": BANDS_COLORS9,
-                "spectro8": SPECTRO8}
 
 
 def model_rows(obs: DataFrame, features) -> DataFrame:
@@ -108,8 +107,9 @@ def photometric_study(spark: SparkSession, data_dir: str, seed: int = SEED) -> D
     return M.metric_rows(M.predict(model, test))
 
 
-def _balanced_forest(spark: SparkSession, data_dir: str, seed: int = SEED):
-    rows = model_rows(tables.observations(spark, data_dir), SPECTRO8)
+def fit_balanced_forest(observations: DataFrame, seed: int = SEED) -> tuple[PipelineModel, DataFrame]:
+    """The eight-feature forest fitted on class-balanced training rows, and the untouched test rows."""
+    rows = model_rows(observations, SPECTRO8)
     train, test = _split(rows, seed=seed)
     balanced = S.oversample_bootstrap(train, "class", seed)
     model = M.fit_pipeline(balanced, SPECTRO8, "class", M.random_forest(20, 5, 32, seed))
@@ -123,20 +123,33 @@ def forest_path(spark: SparkSession, data_dir: str) -> str:
 def train_save_forest(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Split, bootstrap-balance the training rows, fit the eight-feature forest, save it with
     its indexer (replacing any earlier one) and report held-out quality."""
-    model, test = _balanced_forest(spark, data_dir, seed)
+    model, test = fit_balanced_forest(tables.observations(spark, data_dir), seed)
     M.save_model(model, forest_path(spark, data_dir))
     return M.metric_rows(M.predict(model, test))
 
 
-def _saved_forest(spark: SparkSession, data_dir: str):
+def saved_forest(spark: SparkSession, data_dir: str):
     if tables.file_status(spark, forest_path(spark, data_dir))[1] is None:
         train_save_forest(spark, data_dir)
     return M.load_model(forest_path(spark, data_dir))
 
 
+def fit_boosted_nine(observations: DataFrame) -> PipelineModel:
+    """The boosted one-against-rest model on bands and colour indices."""
+    shared_dir(observations.sparkSession)  # boosting cuts its long lineage there
+    return M.fit_pipeline(model_rows(observations, BANDS_COLORS9), BANDS_COLORS9, "class", M.gbt_one_vs_rest(), scale=False)
+
+
+def saved_boosted_nine(spark: SparkSession, data_dir: str) -> PipelineModel:
+    path = job_dir(spark, "models/gbt_ovr9-" + tables.input_tag(spark, data_dir, "observations"))
+    if tables.file_status(spark, path)[1] is None:
+        M.save_model(fit_boosted_nine(tables.observations(spark, data_dir)), path)
+    return M.load_model(path)
+
+
 def batch_score_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every observation with the saved forest: code, class name and probabilities."""
-    model = _saved_forest(spark, data_dir)
+    model = saved_forest(spark, data_dir)
     rows = C.coerce_features(tables.observations(spark, data_dir), SPECTRO8, keep=["spec_obj_ID"])
     pred = M.predict(model, rows, keep_invalid=True)
     return pred.select("spec_obj_ID", F.col("prediction").alias("label_index"),
@@ -145,7 +158,7 @@ def batch_score_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_save_reload(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Save a fitted forest, load it back and compare its predictions with the in-memory ones."""
-    model, _ = _balanced_forest(spark, data_dir, seed)
+    model, _ = fit_balanced_forest(tables.observations(spark, data_dir), seed)
     path = job_dir(spark, "models/forest8_reload-" + tables.input_tag(spark, data_dir, "observations"))
     M.save_model(model, path)
     loaded = M.load_model(path)
