@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from skysift.operators.features import decode_labels
 from skysift.operators.ordered import previous_in_unit_order, running_sums
+from skysift.session import shared_dir
 
 KEY = "model_tag"
 
@@ -110,11 +111,16 @@ def one_vs_rest_scores(scores: DataFrame, dictionary: DataFrame) -> DataFrame:
     return x.select("score_id", KEY, "class_name", F.col("score").cast("double").alias("score"), is_true.alias("is_true"))
 
 
-def _score_steps(pairs: DataFrame, group: list[str]) -> DataFrame:
-    """Tied scores merged: (group, score, pos, neg) with running totals and class sizes."""
-    steps = pairs.groupBy(*group, "score").agg(
-        F.sum("is_true").cast("long").alias("pos"), F.sum(1 - F.col("is_true")).cast("long").alias("neg"),
-        F.lit(1).cast("long").alias("one"))
+def score_steps(pairs: DataFrame, group=(KEY, "class_name")) -> DataFrame:
+    """Tied scores merged: (group, score, pos, neg).  ROC functions take these or single pairs."""
+    if "pos" in pairs.columns:
+        return pairs.groupBy(*group, "score").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    return pairs.groupBy(*group, "score").agg(F.sum("is_true").cast("long").alias("pos"), F.sum(1 - F.col("is_true")).cast("long").alias("neg"))
+
+
+def _running_steps(pairs: DataFrame, group: list[str]) -> DataFrame:
+    """Score steps with running totals and class sizes."""
+    steps = score_steps(pairs, group).withColumn("one", F.lit(1).cast("long"))
     sizes = steps.groupBy(*group).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     sized = steps.join(F.broadcast(sizes), group)
     return running_sums(sized, group, "score", ["pos", "neg", "one"], descending=True)
@@ -123,11 +129,12 @@ def _score_steps(pairs: DataFrame, group: list[str]) -> DataFrame:
 def roc_curve(pairs: DataFrame, group=(KEY, "class_name")) -> DataFrame:
     """ROC points per group: point 0 is (0, 0), then one point per distinct score, descending."""
     group = list(group)
-    steps = _score_steps(pairs, group)
+    steps = _running_steps(pairs, group)
     pts = steps.select(*group, F.col("cum_one").cast("int").alias("point"), F.col("score").alias("threshold"),
                        F.try_divide(F.col("cum_neg").cast("double"), F.col("N").cast("double")).alias("fpr"),
                        F.try_divide(F.col("cum_pos").cast("double"), F.col("P").cast("double")).alias("tpr"))
-    origin = steps.select(*group, "P", "N").distinct().select(
+    sizes = score_steps(pairs, group).groupBy(*group).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+    origin = sizes.select(
         *group, F.lit(0).alias("point"), F.lit(None).cast("double").alias("threshold"),
         F.when(F.col("N") > 0, F.lit(0.0)).alias("fpr"), F.when(F.col("P") > 0, F.lit(0.0)).alias("tpr"))
     return origin.unionByName(pts)
@@ -137,7 +144,7 @@ def roc_auc(pairs: DataFrame, group=(KEY, "class_name")) -> DataFrame:
     """Trapezoid area under each group's ROC curve; tied scores count half.  NULL when the
     group has no positives or no negatives."""
     group = list(group)
-    steps = _score_steps(pairs, group)
+    steps = _running_steps(pairs, group)
     part = F.col("neg").cast("double") * (F.col("cum_pos") - F.col("pos") + F.col("pos") / 2.0)
     area = steps.groupBy(*group).agg(F.sum(part).alias("_a"), F.first("P").alias("P"), F.first("N").alias("N"))
     return area.select(*group, F.when((F.col("P") > 0) & (F.col("N") > 0),
@@ -168,10 +175,21 @@ def macro_roc_auc(curve: DataFrame, key=KEY, cls: str = "class_name") -> DataFra
     return per_class.groupBy(key).agg(F.avg("_area").alias("auc"))
 
 
+def macro_average(pairs: DataFrame) -> DataFrame:
+    """Macro ROC area of each model.  The curve is stored once, as the area reads it several times."""
+    shared_dir(pairs.sparkSession)
+    return macro_roc_auc(roc_curve(pairs).checkpoint())
+
+
 def roc_averages(pairs: DataFrame) -> DataFrame:
-    """Micro average (all row/class pairs pooled) and macro average of each model."""
-    micro = roc_auc(pairs, [KEY]).select(KEY, F.lit("micro").alias("average"), "auc")
-    macro = macro_roc_auc(roc_curve(pairs)).select(KEY, F.lit("macro").alias("average"), "auc")
+    """Micro average (all row/class pairs pooled) and macro average of each model.
+
+    The scores are read once; both averages start from the stored steps.
+    """
+    shared_dir(pairs.sparkSession)
+    steps = score_steps(pairs).checkpoint()
+    micro = roc_auc(steps, [KEY]).select(KEY, F.lit("micro").alias("average"), "auc")
+    macro = macro_average(steps).select(KEY, F.lit("macro").alias("average"), "auc")
     return micro.unionByName(macro)
 
 

@@ -24,11 +24,13 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import IndexToString, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skysift.operators import evaluation as E
+from skysift.operators.sampling import shuffle_rows
 from skysift.schema import CLASSES
+from skysift.session import shared_dir
 
 LABEL_INDEX = "label_index"
 FEATURES = "features"
@@ -130,6 +132,29 @@ def predict(model: PipelineModel, df: DataFrame, keep_invalid: bool = False) ->
     return out
 
 
+def permutation_importance(model: PipelineModel, test: DataFrame, features: Sequence[str], label: str = "class", seed: int = 42) -> DataFrame:
+    """Held-out accuracy lost when one feature's values trade places among all rows.
+
+    Rows stand in a seeded random order, and a feature's values move along it by a seeded distance
+    of its own.  All versions of the rows are scored in one pass, so the cost is
+    one shuffle of the rows and one scoring, not one of each per feature.
+    """
+    features = list(features)
+    shared_dir(test.sparkSession)
+    rows = shuffle_rows(test.select(F.col(label).alias("_label"), *[F.col(f).cast("double").alias(f) for f in features]), seed, "_at").checkpoint()
+    size = rows.count()
+    moved = [F.struct(F.pmod(F.col("_at") + 1 + F.pmod(F.xxhash64(F.lit(f), F.lit(seed)), F.lit(max(1, size - 1))), F.lit(max(1, size))).alias("_at"),
+                      F.lit(f).alias("_name"), F.col(f).alias("_value")) for f in features]
+    given = rows.select(F.inline(F.array(*moved))).groupBy("_at").agg(*[F.max(F.when(F.col("_name") == f, F.col("_value"))).alias(f"_new_{f}") for f in features])
+    versions = [F.struct(F.lit(name).alias("feature"), *[F.col(f"_new_{f}" if f == name else f).alias(f) for f in features]) for name in [None, *features]]
+    scored = predict(model, rows.join(given, "_at").select("_label", F.inline(F.array(*versions))))
+    right = scored.groupBy("feature").agg(F.avg((F.col("_label") == F.col(PREDICTED)).cast("double")).alias("shuffled_accuracy"))
+    base = right.where("feature is null").select(F.col("shuffled_accuracy").alias("accuracy"))
+    out = right.where("feature is not null").join(F.broadcast(base)).withColumn("importance", F.col("accuracy") - F.col("shuffled_accuracy"))
+    return out.select("feature", "accuracy", "shuffled_accuracy", "importance",
+                      F.row_number().over(Window.orderBy(F.desc("importance"), "feature")).alias("rank"))
+
+
 def in_class_order(vec: Column, labels: Sequence[str], classes: Sequence[str] = CLASSES) -> Column:
     """Reorder a per-code array into a fixed class order (missing classes give NULL)."""
     pos = {name: i for i, name in enumerate(labels)}

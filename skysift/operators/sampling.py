@@ -17,7 +17,6 @@ prefix sum over a table of at most groups x buckets rows.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -113,10 +112,6 @@ def rank_by_uniform(df: DataFrame, u: str = U, by: Sequence[str] = (),
     return out.drop("_bucket", "_local", "_offset", "_gn")
 
 
-def _finish(df: DataFrame, cols: Sequence[str], *extra: str) -> DataFrame:
-    return df.select(*cols, *extra)
-
-
 def sample_n(df: DataFrame, n: int, seed: int = 42) -> DataFrame:
     """Exactly min(n, rows) row occurrences drawn uniformly without replacement.
 
@@ -271,11 +266,15 @@ def stratified_split(df: DataFrame, label: str = "class", test_size: float = 0.2
 
 
 def balanced_holdout(df: DataFrame, label: str = "class", per_class: int = 3500, seed: int = 42,
-                     part: str = "part") -> DataFrame:
-    """Each row of a class of n rows goes to test with probability min(1, per_class / n)."""
+                     part: str = "part", most: float = 1.0) -> DataFrame:
+    """Each row of a class of n rows goes to test with probability min(1, per_class / n).
+
+    ``most`` bounds the rows held out per class to that share of the smallest class, so that every
+    class keeps rows to train on.
+    """
     cols = df.columns
     x = row_uniform(with_occurrence(df), "balanced_holdout", seed)
-    sizes = class_sizes(df, label).select(label, F.least(F.lit(1.0), F.lit(float(per_class)) / F.col("n")).alias("_p"))
+    sizes = class_sizes(df, label).select(label, F.least(F.lit(1.0), F.least(F.lit(float(per_class)), F.col("min_n") * most) / F.col("n")).alias("_p"))
     x = x.join(F.broadcast(sizes), label)
     return x.select(*cols, F.when(F.col(U) < F.col("_p"), "test").otherwise("train").alias(part))
 
@@ -297,8 +296,3 @@ def balance_plan(df: DataFrame, label: str = "class", classes: Sequence[str] = C
 def split_parts(df: DataFrame, part: str = "part") -> tuple[DataFrame, DataFrame]:
     """The train and test rows of a split, without the part column."""
     return (df.filter(F.col(part) == "train").drop(part), df.filter(F.col(part) == "test").drop(part))
-
-
-def expected_bound(n: float, p: float) -> float:
-    """Five binomial standard deviations plus one: the tolerance used by the tests."""
-    return 5 * math.sqrt(n * p * (1 - p)) + 1

@@ -241,7 +241,7 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Models ranked by weighted F1 with accuracy and macro ROC area."""
     conf = _confusion(spark, data_dir)
     overall = E.overall_metrics(E.per_class_metrics(conf), conf)
-    macro = E.macro_roc_auc(E.roc_curve(_pairs(spark, data_dir)))
+    macro = E.macro_average(_pairs(spark, data_dir))
     return E.leaderboard(overall, macro)
 
 

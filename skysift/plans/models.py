@@ -14,6 +14,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skysift.functions.columns import all_of, is_finite_number
 from skysift.operators import cleaning as C
 from skysift.operators import evaluation as E
 from skysift.operators import features as X
@@ -98,8 +99,8 @@ def photometric_study(spark: SparkSession, data_dir: str, seed: int = SEED) -> D
     forest on nine features, save it with its indexer and report held-out accuracy and
     weighted metrics."""
     clean = C.labelled_rows(clean_photometric(tables.observations(spark, data_dir)))
-    # NaN readings survive the sentinel filter but cannot be fitted on.
-    rows = C.drop_missing(C.add_color_indices(clean), BANDS_COLORS9)
+    # NaN and infinite readings survive the sentinel filter but cannot be fitted on.
+    rows = C.add_color_indices(clean).where(all_of(map(is_finite_number, BANDS_COLORS9)))
     thinned = S.undersample_fractions(rows, {"GALAXY": 0.31, "STAR": 0.9, "QSO": 1.0}, seed)
     train, test = _split(thinned, seed=seed)
     model = M.fit_pipeline(train, BANDS_COLORS9, "class", M.random_forest(20, 5, 32, seed))
@@ -128,6 +129,12 @@ def train_save_forest(spark: SparkSession, data_dir: str, seed: int = SEED) -> D
     return M.metric_rows(M.predict(model, test))
 
 
+def feature_importance(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """How much held-out accuracy the eight-feature forest loses when one feature is shuffled."""
+    model, test = fit_balanced_forest(tables.observations(spark, data_dir), seed)
+    return M.permutation_importance(model, test, SPECTRO8, seed=seed)
+
+
 def saved_forest(spark: SparkSession, data_dir: str):
     if tables.file_status(spark, forest_path(spark, data_dir))[1] is None:
         train_save_forest(spark, data_dir)
@@ -179,7 +186,8 @@ def oversample_forest_roc(spark: SparkSession, data_dir: str, seed: int = SEED)
     train, test = _split(rows, (0.67, 0.33), seed)
     balanced = S.oversample_bootstrap(train, "class", seed)
     model = M.fit_pipeline(balanced, SPECTRO8, "class", M.random_forest(20, 5, 32, seed))
-    pred = M.predict(model, test).persist()
+    shared_dir(spark)
+    pred = M.predict(model, test).select("class", M.PREDICTED, "probability").checkpoint()
     conf = M.confusion(pred)
     auc = E.roc_auc(M.class_scores(pred, M.model_labels(model)))
     out = conf.join(auc.select(F.col("class_name").alias("true_class"), "auc"), "true_class", "left")
@@ -190,7 +198,7 @@ def _holdout_rows(spark: SparkSession, data_dir: str, seed: int = SEED):
     obs = tables.observations(spark, data_dir)
     rows = C.keep_present(C.labelled_rows(obs), BANDS_REDSHIFT6)
     rows = C.add_color_indices(C.dedup_by_key(rows, ["obj_ID"], ["spec_obj_ID", *TIE_BREAK]))
-    train, test = S.split_parts(S.balanced_holdout(rows, "class", 3500, seed))
+    train, test = S.split_parts(S.balanced_holdout(rows, "class", 3500, seed, most=0.5))
     return S.oversample_replicate(train, "class", seed), test
 
 
@@ -198,13 +206,14 @@ HOLDOUT_FEATURES = BANDS_REDSHIFT6 + COLORS
 
 
 def balanced_holdout_study(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Balanced 3,500-per-class hold-out, replication-balanced training rows; default forest
+    """Balanced hold-out of 3,500 per class or half the smallest class, replication-balanced training rows; default forest
     against one-against-rest boosted trees (saved), compared on held-out metrics."""
     train, test = _holdout_rows(spark, data_dir, seed)
     train = train.persist()
     forest = M.fit_pipeline(train, HOLDOUT_FEATURES, "class", M.random_forest(20, 5, 32, seed))
     boosted = M.fit_pipeline(train, HOLDOUT_FEATURES, "class", M.gbt_one_vs_rest(seed=seed))
-    M.save_model(boosted, job_dir(spark, "models/gbt_ovr10"))
+    train.unpersist()
+    M.save_model(boosted, job_dir(spark, "models/gbt_ovr10-" + tables.input_tag(spark, data_dir, "observations")))
     a = M.metric_rows(M.predict(forest, test)).withColumn("model", F.lit("random_forest"))
     b = M.metric_rows(M.predict(boosted, test)).withColumn("model", F.lit("gbt_ovr"))
     return a.unionByName(b).select("model", "metric", "value")
@@ -228,7 +237,7 @@ def model_comparison(spark: SparkSession, data_dir: str, seed: int = SEED) -> Da
     feature sets, with and without downsampling the training classes, on one stratified split."""
     rows = model_rows(tables.observations(spark, data_dir), SPECTRO8 + COLORS)
     train, test = S.split_parts(S.stratified_split(rows, "class", 0.2, seed))
-    train, test = train.persist(), test.persist()
+    train = train.persist()
     balanced = S.downsample_to_minority(train, "class", seed).persist()
     experiments = []
     for balancing, fit_rows in (("none", train), ("downsample", balanced)):
@@ -248,6 +257,8 @@ def model_comparison(spark: SparkSession, data_dir: str, seed: int = SEED) -> Da
     # between the many short stages of each fit.
     with ThreadPoolExecutor(max_workers=CONCURRENT_FITS) as pool:
         models = list(pool.map(fit, experiments))
+    train.unpersist()
+    balanced.unpersist()
     results = []
     for (name, clf, balancing, *_), model in zip(experiments, models):
         m = M.metric_rows(M.predict(model, test))
@@ -295,7 +306,7 @@ def smote_forest_study(spark: SparkSession, data_dir: str, seed: int = SEED) ->
     syn = N.smote(train, SPECTRO8, "class", 5, seed, "row_id").drop("parent_id")
     grown = train.drop("row_id").unionByName(syn).checkpoint()
     model = M.fit_pipeline(grown, SPECTRO8, "class", M.random_forest(100, 30, 32, seed), scale=False)
-    pred = M.predict(model, test).persist()
+    pred = M.predict(model, test).select("class", M.PREDICTED, "probability").checkpoint()
     codes = sorted(M.model_labels(model))
     conf = M.confusion(pred, classes=codes)
     pc = E.per_class_metrics(conf)
