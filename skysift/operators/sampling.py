@@ -266,15 +266,16 @@ def stratified_split(df: DataFrame, label: str = "class", test_size: float = 0.2
 
 
 def balanced_holdout(df: DataFrame, label: str = "class", per_class: int = 3500, seed: int = 42,
-                     part: str = "part", most: float = 1.0) -> DataFrame:
+                     part: str = "part", most: float | None = None) -> DataFrame:
     """Each row of a class of n rows goes to test with probability min(1, per_class / n).
 
-    ``most`` bounds the rows held out per class to that share of the smallest class, so that every
+    With ``most`` no more than that share of the smallest class is held out per class, so that every
     class keeps rows to train on.
     """
     cols = df.columns
     x = row_uniform(with_occurrence(df), "balanced_holdout", seed)
-    sizes = class_sizes(df, label).select(label, F.least(F.lit(1.0), F.least(F.lit(float(per_class)), F.col("min_n") * most) / F.col("n")).alias("_p"))
+    target = F.lit(float(per_class)) if most is None else F.least(F.lit(float(per_class)), F.col("min_n") * most)
+    sizes = class_sizes(df, label).select(label, F.least(F.lit(1.0), target / F.col("n")).alias("_p"))
     x = x.join(F.broadcast(sizes), label)
     return x.select(*cols, F.when(F.col(U) < F.col("_p"), "test").otherwise("train").alias(part))
 

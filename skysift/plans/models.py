@@ -273,20 +273,20 @@ def model_comparison(spark: SparkSession, data_dir: str, seed: int = SEED) -> Da
 MLP_LAYOUTS = [[20], [50, 20], [30, 30], [30, 20, 10]]
 
 
-def tune_mlp_grid(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """3-fold cross-validation of four hidden-layer layouts by weighted F1; the best is
+def tune_mlp_grid(spark: SparkSession, data_dir: str, seed: int = SEED, layouts: list[list[int]] = MLP_LAYOUTS, max_iter: int = 100) -> DataFrame:
+    """3-fold cross-validation of hidden-layer layouts by weighted F1; the best is
     refitted on all training rows and scored on the test rows."""
     rows = model_rows(tables.observations(spark, data_dir), BANDS_COLORS9)
     train, test = _split(rows, seed=seed)
-    clf = M.mlp(9, [20], 3, 100, seed)
+    clf = M.mlp(9, [20], 3, max_iter, seed)
     pipeline = M.build_pipeline(train, BANDS_COLORS9, "class", clf)
-    grid = M.hidden_layer_grid(clf, 9, MLP_LAYOUTS)
+    grid = M.hidden_layer_grid(clf, 9, layouts)
     cv = M.cross_validate(train.select("class", *BANDS_COLORS9), pipeline, grid, 3, seed)
     scores = list(cv.avgMetrics)
     best = max(range(len(scores)), key=lambda i: (scores[i], -i))
     test_f1 = M.metric_rows(M.predict(cv.bestModel, test)).where(F.col("metric") == "weighted_f1")
     cands = spark.createDataFrame(
-        [(",".join(str(h) for h in lay), float(s), i == best) for i, (lay, s) in enumerate(zip(MLP_LAYOUTS, scores))],
+        [(",".join(str(h) for h in lay), float(s), i == best) for i, (lay, s) in enumerate(zip(layouts, scores))],
         "hidden_layers string, mean_f1 double, best boolean")
     out = cands.join(test_f1.select(F.lit(True).alias("best"), F.col("value").alias("test_f1")), "best", "left")
     return out.select("hidden_layers", "mean_f1", "best", "test_f1")
