@@ -46,9 +46,8 @@ def argument_errors(calls: DataFrame, schemas: DataFrame) -> DataFrame:
     """
     parsed = calls.select(*KEY, "tool", F.try_parse_json("arguments").alias("v"))
     parsed = parsed.withColumn("is_object", F.coalesce(F.schema_of_variant("v").startswith("OBJECT"), F.lit(False)))
-    given = parsed.where("is_object").select(*KEY, "tool", F.explode(F.from_json(F.to_json("v"), "map<string,string>")).alias("parameter", "_text"), "v")
-    path = F.concat(F.lit("$['"), F.col("parameter"), F.lit("']"))
-    kind = F.schema_of_variant(F.try_variant_get("v", path, "variant"))
+    given = parsed.where("is_object").select(*KEY, "tool", F.explode(F.from_json(F.to_json("v"), "map<string,variant>")).alias("parameter", "value"))
+    kind = F.schema_of_variant("value")
     name = (F.when(kind == "STRING", "string").when(kind == "BIGINT", "integer").when(kind == "BOOLEAN", "boolean")
             .when(kind.startswith("ARRAY"), "array").when(kind.startswith("OBJECT"), "object").when(kind == "VOID", "null").otherwise("number"))
     given = given.select(*KEY, "tool", "parameter", name.alias("found"))

@@ -49,6 +49,7 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
         (1, "r", 7, "add", '{"a": 1}', ["q"]),
         (1, "u", 8, "nope", "{}", []),
         (1, "x", 9, "add", '{"a": 9}', []),
+        (1, "v", 10, "add", '{"a": 1, "it\'s": 2, "]\\"$.": null}', []),
         (2, None, 0, "add", '{"a": 1}', []),
         (2, "w", 0, None, None, []),
     ]
@@ -59,8 +60,9 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     got = {(r["conv_id"], r["call_id"]): r for r in linked}
     assert {k: (r["step"], r["status"]) for k, r in got.items()} == {
         (1, "x"): (0, "ok"), (1, "y"): (1, "ok"), (1, "z"): (2, "invalid"), (1, "p"): (0, "invalid"), (1, "q"): (None, "cyclic"),
-        (1, "r"): (None, "cyclic"), (1, "u"): (0, "invalid"), (2, "w"): (0, "invalid"), (3, "x"): (None, "orphan")}
+        (1, "r"): (None, "cyclic"), (1, "v"): (0, "invalid"), (1, "u"): (0, "invalid"), (2, "w"): (0, "invalid"), (3, "x"): (None, "orphan")}
     assert got[1, "z"]["errors"] == ["a is string, not integer", "unknown parameter c"]
+    assert got[1, "v"]["errors"] == ["unknown parameter ]\"$.", "unknown parameter it's"]
     assert got[1, "p"]["errors"] == ["arguments are no JSON object"] and got[1, "u"]["errors"] == ["unknown tool"]
     assert got[1, "x"]["json"] == '{"arguments":{"a":1,"b":1.5},"id":"x","result":"done x","tool":"add"}'
     assert json.loads(got[1, "p"]["json"])["arguments"] == {"text": "not json"}
