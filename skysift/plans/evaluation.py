@@ -4,8 +4,10 @@ on its own rows with its own label dictionary."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skysift.operators import evaluation as E
+from skysift.plans.catalog import CATALOG_INGEST_SQL, catalog_ingest
 from skysift.sources import tables
 
 
@@ -252,3 +254,55 @@ SELECT o.model_tag, accuracy, weighted_f1, m.auc AS macro_auc,
 FROM o LEFT JOIN m USING (model_tag)
 ORDER BY rank, model_tag
 """
+
+
+def label_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out spectra that more than half of the models place in one same class other than the recorded one."""
+    scores, dicts = _inputs(spark, data_dir)
+    known = E.decode_predictions(scores, dicts).where("true_class is not null and predicted_class is not null")
+    votes = known.groupBy("spec_obj_ID", "true_class", "predicted_class").agg(F.count("*").alias("votes"))
+    most = votes.groupBy("spec_obj_ID", "true_class").agg(F.max(F.struct("votes", "predicted_class")).alias("top"), F.sum("votes").alias("models"))
+    return most.where("top.predicted_class <> true_class and 2 * top.votes > models").select(
+        "spec_obj_ID", "true_class", F.col("top.predicted_class").alias("suggested_class"), "top.votes", "models")
+
+
+LABEL_SUSPECTS_SQL = f"""
+WITH d AS (SELECT s.spec_obj_ID, x.true_class, x.predicted_class FROM ({DECODED_SQL}) x JOIN model_scores s USING (score_id)
+           WHERE x.true_class IS NOT NULL AND x.predicted_class IS NOT NULL),
+m AS (SELECT spec_obj_ID, true_class, count(*) AS models FROM d GROUP BY ALL),
+v AS (SELECT spec_obj_ID, true_class, predicted_class AS suggested_class, count(*) AS votes FROM d GROUP BY ALL)
+SELECT spec_obj_ID, true_class, suggested_class, votes, models FROM v JOIN m USING (spec_obj_ID, true_class)
+WHERE 2 * votes > models AND suggested_class <> true_class
+"""
+
+
+def quality_by_brightness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of each model and class per whole magnitude in r, to see where answers can be trusted."""
+    scores, dicts = _inputs(spark, data_dir)
+    bright = catalog_ingest(spark, data_dir).select("spec_obj_ID", F.floor("r").cast("int").alias("r_from"))
+    known = E.decode_predictions(scores, dicts).where("true_class is not null and predicted_class is not null").join(bright, "spec_obj_ID")
+    cells = known.groupBy("model_tag", "r_from", "true_class", "predicted_class").agg(F.count("*").alias("n"))
+    names = dicts.select("model_tag", "class_name").distinct()
+    grid = cells.join(F.broadcast(names), "model_tag")
+    true, told = F.col("true_class") == F.col("class_name"), F.col("predicted_class") == F.col("class_name")
+
+    def total(condition):
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+    out = grid.groupBy("model_tag", "r_from", "class_name").agg(total(true).alias("support"), total(told).alias("predicted"), total(true & told).alias("right"))
+    return out.select("model_tag", "r_from", "class_name", "support", "predicted",
+                      F.coalesce(F.try_divide("right", "predicted"), F.lit(0.0)).alias("precision"),
+                      F.coalesce(F.try_divide("right", "support"), F.lit(0.0)).alias("recall"))
+
+
+QUALITY_BY_BRIGHTNESS_SQL = f"""
+WITH c AS ({CATALOG_INGEST_SQL}),
+d AS (SELECT x.model_tag, CAST(floor(c.r) AS INTEGER) AS r_from, x.true_class, x.predicted_class
+      FROM ({DECODED_SQL}) x JOIN model_scores s USING (score_id) JOIN c ON c.spec_obj_ID = s.spec_obj_ID
+      WHERE x.true_class IS NOT NULL AND x.predicted_class IS NOT NULL),
+g AS (SELECT d.*, n.class_name FROM d JOIN (SELECT DISTINCT model_tag, class_name FROM label_dicts) n USING (model_tag))
+SELECT model_tag, r_from, class_name, count(*) FILTER (true_class = class_name) AS support, count(*) FILTER (predicted_class = class_name) AS predicted,
+       coalesce(count(*) FILTER (true_class = class_name AND predicted_class = class_name) / nullif(count(*) FILTER (predicted_class = class_name), 0), 0) AS precision,
+       coalesce(count(*) FILTER (true_class = class_name AND predicted_class = class_name) / nullif(count(*) FILTER (true_class = class_name), 0), 0) AS recall
+FROM g GROUP BY model_tag, r_from, class_name
+"""

@@ -8,6 +8,7 @@ import pytest
 
 from skysift.operators.profiling import distribution_distance
 from skysift.plans import profile, samples, streams
+from skysift.plans.objects import exact_medians
 from skysift.schema import BANDS_REDSHIFT6, CLASSES, SENTINEL
 
 
@@ -90,3 +91,15 @@ def test_drift_covers_every_field_of_each_route(spark, sf_odd):
     assert set(got) == {(r, f) for r, fields in streams.route_table(spark, sf_odd).items() for f in fields}
     valid = {r["route"]: r["count"] for r in streams.request_intake(spark, sf_odd).where("error is null").groupBy("route").count().collect()}
     assert all(r["request_values"] == valid[route] and 0 <= r["distance"] <= 1 for (route, _), r in got.items())
+
+
+def test_medians_of_large_keys(spark):
+    r = np.random.default_rng(9)
+    rows = [(int(k), float(v), float(w)) for k, v, w in zip(r.integers(0, 6, 900), r.normal(size=900).round(1), r.normal(size=900), strict=True)]
+    table = spark.createDataFrame(rows + [(9, 1.0, 2.0)], "key long, a double, b double")
+    for large in (0, 150, 10_000):
+        got = {m["key"]: (m["rows"], m["a"], m["b"]) for m in exact_medians(table, "key", ["a", "b"], large).collect()}
+        for key in {k for k, *_ in rows}:
+            own = np.array([r[1:] for r in rows if r[0] == key])
+            assert got[key] == pytest.approx((len(own), *np.median(own, axis=0)))
+        assert got[9] == (1, 1.0, 2.0)

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from oracle import assert_same
-from skysift.plans import catalog, evaluation, neighbors, profile, streams
+from skysift.plans import catalog, evaluation, neighbors, objects, profile, streams
 
 CASES = [
     (catalog, n) for n in [
@@ -22,8 +22,8 @@ CASES = [
     (evaluation, n) for n in [
         "decode_predictions", "confusion_matrix", "per_class_metrics", "overall_metrics", "classification_report",
         "prediction_crosstab", "class_prediction_error", "one_vs_rest_scores", "roc_curve", "roc_auc",
-        "roc_averages", "model_leaderboard"]
-] + [(streams, "request_reply_match")]
+        "roc_averages", "model_leaderboard", "label_suspects", "quality_by_brightness"]
+] + [(objects, "object_repeat_spread"), (objects, "object_consensus"), (streams, "class_drift_windows"), (streams, "request_reply_match")]
 
 # Sums of many tiny kernel terms agree to fewer digits between engines.
 DIGITS = {"class_kde": 7}
