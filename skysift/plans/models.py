@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from skysift.operators import features as X
 from skysift.operators import models as M
 from skysift.operators import neighbors as N
 from skysift.operators import sampling as S
-from skysift.plans.catalog import clean_photometric
+from skysift.plans.catalog import clean_photometric, dedup_by_object
 from skysift.plans.neighbors import export_rows
 from skysift.schema import BANDS_COLORS9, BANDS_REDSHIFT6, COLORS, FEATURE_SETS, SPECTRO8, TIE_BREAK
 from skysift.session import job_dir, shared_dir
@@ -330,3 +332,44 @@ def smote_forest_study(spark: SparkSession, data_dir: str, seed: int = SEED) ->
     return rows_out.unionByName(acc).unionByName(macro).unionByName(weighted)
 
 
+def _object_rows(spark: SparkSession, data_dir: str, features: list[str]) -> DataFrame:
+    """One labelled row per object whose features are real, finite readings."""
+    rows = C.keep_present(C.labelled_rows(dedup_by_object(spark, data_dir)), features)
+    return rows.where(all_of(map(is_finite_number, features)))
+
+
+def model_promotion(spark: SparkSession, data_dir: str, seed: int = SEED, trees: int = 200, depth: int = 20, bins: int = 64) -> DataFrame:
+    """Fit the service's forest anew with tuned settings and put it into service only if its weighted F1 is better.
+
+    Both are fitted on the same balanced training rows and judged on the same untouched test rows.
+    """
+    train, test = _split(_object_rows(spark, data_dir, SPECTRO8), seed=seed)
+    balanced = S.oversample_bootstrap(train, "class", seed).persist()
+    path = job_dir(spark, "models/service_forest-" + tables.input_tag(spark, data_dir, "observations"))
+    scores = {}
+    for name, forest in (("current", M.random_forest(20, 5, 32, seed)), ("candidate", M.random_forest(trees, depth, bins, seed))):
+        model = M.fit_pipeline(balanced, SPECTRO8, "class", forest)
+        metrics = {r["metric"]: r["value"] for r in M.metric_rows(M.predict(model, test)).collect()}
+        if not scores or metrics["weighted_f1"] > scores["current"]["weighted_f1"]:
+            M.save_model(model, path)
+            serving = name
+        scores[name] = metrics
+    balanced.unpersist()
+    rows = [(name, m["accuracy"], m["weighted_f1"], name == serving) for name, m in scores.items()]
+    return spark.createDataFrame(rows, "model string, accuracy double, weighted_f1 double, in_service boolean")
+
+
+def photo_redshift_study(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """Redshift learnt from bands and colours alone, with the errors per class on held-out objects.
+
+    The fitted model is saved, for objects that have no spectrum.
+    """
+    train, test = _split(C.add_color_indices(_object_rows(spark, data_dir, BANDS_REDSHIFT6)), seed=seed)
+    model = Pipeline(stages=[VectorAssembler(inputCols=BANDS_COLORS9, outputCol=M.FEATURES),
+                             RandomForestRegressor(featuresCol=M.FEATURES, labelCol="redshift", numTrees=50, maxDepth=10, seed=seed)]).fit(train)
+    M.save_model(model, job_dir(spark, "models/photo_redshift-" + tables.input_tag(spark, data_dir, "observations")))
+    mean = train.agg(F.avg("redshift").alias("mean"))
+    off, plain = F.col("prediction") - F.col("redshift"), F.col("mean") - F.col("redshift")
+    scored = model.transform(test).join(F.broadcast(mean)).select(F.explode(F.array("class", F.lit("ALL"))).alias("class"), off.alias("off"), plain.alias("plain"))
+    return scored.groupBy("class").agg(F.count("*").alias("objects"), F.avg("off").alias("bias"), F.sqrt(F.avg(F.col("off") ** 2)).alias("rmse"),
+                                       F.sqrt(F.avg(F.col("plain") ** 2)).alias("baseline_rmse"))

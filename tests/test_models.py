@@ -102,3 +102,15 @@ def test_only_features_that_matter_lose_accuracy(spark):
     assert got["used"]["rank"] == 1 and got["used"]["importance"] > 0.3 and got["constant"]["importance"] == 0
     again = M.permutation_importance(model, table.repartition(5), ["used", "noise", "constant"]).collect()
     assert {i["feature"]: i for i in again} == got
+
+
+def test_the_better_forest_serves(spark, sf_small):
+    rows = {r["model"]: r for r in models.model_promotion(spark, sf_small, trees=30, depth=8).collect()}
+    better = rows["candidate"]["weighted_f1"] > rows["current"]["weighted_f1"]
+    assert rows["candidate"]["in_service"] == better and rows["current"]["in_service"] != better
+
+
+def test_redshift_from_brightness_beats_the_mean(spark, sf_mid):
+    rows = {r["class"]: r for r in models.photo_redshift_study(spark, sf_mid).collect()}
+    assert set(rows) == {*CLASSES, "ALL"} and rows["ALL"]["rmse"] < rows["ALL"]["baseline_rmse"]
+    assert rows["ALL"]["objects"] == sum(rows[c]["objects"] for c in CLASSES) and all(r["rmse"] >= abs(r["bias"]) for r in rows.values())
