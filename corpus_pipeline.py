@@ -38,11 +38,14 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Rows are told apart by id and text: those that repeat both are one document, those that
     repeat an id only are compared like any others.  Rows without an id stay.
     """
-    rows = docs.where("doc_id is not null").withColumn("version", F.xxhash64("text"))
-    classes = near_duplicate_classes(rows, id_col="version").select("version", "class_id").distinct()
-    ids = rows.groupBy("version").agg(F.min("doc_id").alias("doc_id"))
-    first = ids.join(classes, "version").groupBy("class_id").agg(F.min(F.struct("doc_id", "version")).alias("first"))
-    kept = rows.join(first.select("first.*"), ["doc_id", "version"], "left_semi").dropDuplicates(["doc_id", "version"])
+    version = "version"
+    while version in docs.columns:
+        version += "_"
+    rows = docs.where("doc_id is not null").withColumn(version, F.xxhash64("text"))
+    classes = near_duplicate_classes(rows, id_col=version).select(version, "class_id").distinct()
+    ids = rows.groupBy(version).agg(F.min("doc_id").alias("doc_id"))
+    first = ids.join(classes, version).groupBy("class_id").agg(F.min(F.struct("doc_id", version)).alias("first"))
+    kept = rows.join(first.select("first.*"), ["doc_id", version], "left_semi").dropDuplicates(["doc_id", version])
     return kept.select(docs.columns).union(docs.where("doc_id is null"))
 
 
@@ -54,7 +57,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the mix takes, with ``taken``, the words it takes of each."""
+    """The documents that the mix takes, with ``taken``, the words it takes of each.
+
+    An earlier column of that name is replaced.
+    """
+    docs = docs.drop("taken")
     words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
     sized = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", words.alias("size"), F.array("source").alias("sources"))
     return mix_sources(sized).where("taken > 0").select("row.*", "taken")
