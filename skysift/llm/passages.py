@@ -3,13 +3,15 @@
 A rolling hash over word hashes picks chunk starts by content, so the same passage gets the
 same starts wherever it stands, also in the middle of a line.  Chunks found in several
 documents are compared word by word with their first document and grown to the full
-passage; every copy but that first one is cut out.
+passage; what later documents share beyond the first one's words is found by its own runs.
+Every copy but the first one is cut out.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from hashlib import md5
 
 import numpy as np
 import pandas as pd
@@ -30,6 +32,7 @@ REACH = CHUNK_WORDS + WINDOW
 SIMILAR = 0.8  # Jaccard similarity from which documents are near copies
 COPY_ORDERS = 64
 COPY_SHARE = 0.7  # of these orders in which near copies agree, less two standard deviations
+RANGE = ("first", "last", "place")
 _WORD = re.compile(r"[^ \t\n\r\x0b\x0c]+")
 
 
@@ -123,7 +126,7 @@ def _ranges_to_cut(texts: DataFrame, found: DataFrame, least_words: int) -> Data
     those are compared again, until no more are cut.
     """
     row, original = ["doc", "version"], ["holder", "holder_version"]
-    ranges = found.where("holder is null").select(*row, "first", "last")
+    ranges = found.where("holder is null").select(*row, *RANGE)
     shared = found.where("holder is not null")
     pairs = shared.select(*row, *original).distinct().transform(saved)
     compared = pairs
@@ -131,7 +134,7 @@ def _ranges_to_cut(texts: DataFrame, found: DataFrame, least_words: int) -> Data
     while not compared.isEmpty():
         rows = compared.select(*row).union(compared.select(*original)).distinct().transform(saved)
         held = texts.where(key_filter(rows, *row)(*row)).join(rows, row, "left_semi").dropDuplicates(row)
-        places = ranges.join(rows, row, "left_semi").groupBy(*row).agg(F.collect_set(F.struct("first", "last")).alias("ranges"))
+        places = ranges.join(rows, row, "left_semi").groupBy(*row).agg(F.collect_set(F.struct(*RANGE)).alias("ranges"))
 
         def spell(docs, versions, texts, ranges):
             return [(d, v, np.unique((shingles(word_codes(_cut(t, r, least_words).lower())) >> np.uint64(32)).astype(np.uint32)).tobytes())
@@ -152,17 +155,61 @@ def _ranges_to_cut(texts: DataFrame, found: DataFrame, least_words: int) -> Data
         judged = map_slices(both.select(*row, "words", "words_0"), judge, "doc long, version long, similar boolean", rows=64)
         fresh = judged.groupBy(*row).agg(F.max("similar").alias("similar")).where("not similar").select(*row).transform(saved)
         cut = fresh if cut is None else cut.union(fresh)
-        ranges = ranges.union(shared.join(fresh, row, "left_semi").select(*row, "first", "last"))
+        ranges = ranges.union(shared.join(fresh, row, "left_semi").select(*row, *RANGE))
         parted = pairs.join(fresh.toDF(*original), original, "left_semi").select(*row).distinct().join(cut, row, "left_anti")
         compared = pairs.join(parted, row, "left_semi").transform(saved)
     return ranges
 
 
+def _shared_beyond_first(texts: DataFrame, marks: DataFrame, found: DataFrame, least_words: int) -> DataFrame:
+    """Further ranges like those of ``found``: runs around a chunk that its first holder lacks in part.
+
+    Where ``found`` leaves a chunk in several documents, each run of ``least_words`` words
+    that holds the chunk is looked up among them.  Runs are equal if the digests of their
+    words are.  A likely near copy is never the one that keeps a run, as it may be removed.
+    """
+    row, original = ["doc", "version"], ["holder", "holder_version"]
+    ranges = found.groupBy(*row).agg(F.collect_set(F.struct(*RANGE)).alias("ranges"),
+                                     F.max(F.when(F.col("holder").isNotNull(), F.struct(*original))).alias("original"))
+
+    def left(docs, versions, all_marks, all_ranges, originals):
+        out = []
+        for doc, version, marks_here, ranges_here, kept in zip(docs, versions, all_marks, all_ranges, originals, strict=True):
+            cut = [] if ranges_here is None else long_ranges(ranges_here, least_words)
+            holder = (kept["holder"], kept["holder_version"]) if kept else (None, None)
+            out.extend((m["hash"], doc, version, m["pos"], *holder) for m in marks_here
+                       if not any(first <= m["pos"] < last for first, last in cut))
+        return out
+
+    still = map_slices(marks.join(ranges, row, "left").select(*row, "marks", "ranges", "original"), left,
+                       "hash long, doc long, version long, pos int, holder long, holder_version long", rows=1024).transform(saved)
+    several = still.groupBy("hash").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a < b").select("hash")
+    places = still.join(several, "hash").groupBy(*row, *original).agg(F.collect_set("pos").alias("places")).transform(saved)
+
+    def runs(docs, versions, holders, holder_versions, all_places, texts):
+        out = []
+        for doc, version, holder, holder_version, places_here, text in zip(docs, versions, holders, holder_versions, all_places, texts, strict=True):
+            words = text.encode("utf-8", "surrogatepass").split()
+            starts = {at for pos in places_here
+                      for at in range(max(0, pos + CHUNK_WORDS - least_words), min(pos, len(words) - least_words) + 1)}
+            out.extend((md5(b" ".join(words[at:at + least_words])).digest(), doc, version, at, holder, holder_version) for at in starts)
+        return out
+
+    held = texts.where(key_filter(places, *row)(*row)).dropDuplicates(row).join(places, row)
+    spelt = map_slices(held.select(*row, *original, "places", "text"), runs,
+                       "run binary, doc long, version long, first int, holder long, holder_version long", rows=64).transform(saved)
+    owners = spelt.groupBy("run").agg(F.min(F.when(F.col("holder").isNull(), F.col("doc"))).alias("owner"),
+                                      F.max("doc").alias("last_doc")).where("owner < last_doc")
+    later = spelt.join(owners, "run").where("doc > owner")
+    return later.select(*row, "first", (F.col("first") + least_words).alias("last"), F.lit(0).cast("long").alias("place"), *original)
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", spare_copies: bool = False,
                       least_words: int = 50) -> DataFrame:
-    """(doc, version, first, last) word ranges that also stand in a document with a smaller id.
+    """(doc, version, first, last, place) word ranges that also stand in a document with a smaller id.
 
-    ``version`` is the hash of the text, so that repeated ids keep apart.  Ranges may overlap.
+    ``version`` is the hash of the text, so that repeated ids keep apart.  Ranges may overlap;
+    those of one ``place`` that do are pieces of one run.
     With ``spare_copies``, what a near copy shares with its original does not count; near copies
     are told by what is left of both once ranges of ``least_words`` words or more are cut.
     """
@@ -196,42 +243,57 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     pieces = map_slices(concerned.join(marks, ["doc", "version"]).select("doc", "version", "text", "marks"), cut,
                         "hash long, owned boolean, doc long, version long, pos int, likeness binary, before binary, after binary", rows=64)
-    held = ("likeness", "before", "after", "doc", "version")
+    held = ("likeness", "before", "after", "pos", "doc", "version")
     first = pieces.where("owned").groupBy("hash").agg(F.min(F.struct(*held)).alias("first"))
     first = first.select("hash", *[F.col("first")[c].alias("first_" + c) for c in held])
     pairs = pieces.where("not owned").join(first, "hash").drop("hash", "owned")
 
     def compare(*columns):
         out = []
-        for doc, version, pos, likeness, before, after, likeness_0, before_0, after_0, *holder in zip(*columns, strict=True):
+        for doc, version, pos, likeness, before, after, likeness_0, before_0, after_0, pos_0, *holder in zip(*columns, strict=True):
+            place = hash((*holder, pos - pos_0))  # equal for pieces of one run
             if not (spare_copies and _near_copies(likeness, likeness_0)):
                 holder = None, None
             behind = _agreeing(after, after_0)
             ahead = _agreeing(before[::-1], before_0[::-1])
             if behind:
-                out.append((doc, version, pos - ahead, pos + behind, *holder))
+                out.append((doc, version, pos - ahead, pos + behind, place, *holder))
         return out
 
-    found = map_slices(pairs, compare, "doc long, version long, first int, last int, holder long, holder_version long", rows=1024)
+    found = map_slices(pairs, compare, "doc long, version long, first int, last int, place long, holder long, holder_version long", rows=1024)
+    found = found.distinct().transform(saved)
+    found = found.union(_shared_beyond_first(slim, marks, found, least_words))
     if spare_copies:
-        return _ranges_to_cut(slim, found.distinct().transform(saved), least_words)
+        return _ranges_to_cut(slim, found.transform(saved), least_words)
     return found.drop("holder", "holder_version")
 
 
 def merge_ranges(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Sorted ranges, with those that touch or overlap made one."""
+    """Sorted ranges, with those that overlap made one."""
     merged: list[tuple[int, int]] = []
     for first, last in sorted(ranges):
-        if merged and first <= merged[-1][1]:
+        if merged and first < merged[-1][1]:
             merged[-1] = (merged[-1][0], max(merged[-1][1], last))
         else:
             merged.append((first, last))
     return merged
 
 
-def remove_ranges(text: str, ranges: list[tuple[int, int]], least: int) -> str:
-    """``text`` without the merged word ranges of ``least`` words or more."""
-    merged = [(first, last) for first, last in merge_ranges(ranges) if last - first >= least]
+def long_ranges(ranges: Iterable, least: int) -> list[tuple[int, int]]:
+    """The merged ranges of all runs of ``least`` words or more.
+
+    Pieces are put together by their place first, so short runs of several documents that
+    lie side by side never count as a long one.
+    """
+    places: dict[int, list[tuple[int, int]]] = {}
+    for r in ranges:
+        places.setdefault(r["place"], []).append((r["first"], r["last"]))
+    return merge_ranges(run for pieces in places.values() for run in merge_ranges(pieces) if run[1] - run[0] >= least)
+
+
+def _cut(text: str, ranges: Iterable | None, least: int) -> str:
+    """``text`` without the runs of ``least`` words or more among ``ranges``."""
+    merged = [] if ranges is None else long_ranges(ranges, least)
     if not merged:
         return text
     spans = [m.span() for m in _WORD.finditer(text)]
@@ -242,10 +304,6 @@ def remove_ranges(text: str, ranges: list[tuple[int, int]], least: int) -> str:
     return "".join([*kept, text[at:]]).strip()
 
 
-def _cut(text: str, ranges: Iterable | None, least: int) -> str:
-    return text if ranges is None else remove_ranges(text, [(r["first"], r["last"]) for r in ranges], least)
-
-
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 50,
                            spare_copies: bool = False) -> DataFrame:
     """All rows of ``docs`` with later copies of shared passages cut out of ``text_col``.
@@ -257,7 +315,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     later step that removes near copies as documents instead of leaving shreds of them.
     """
     ranges = repeated_passages(docs, id_col, text_col, spare_copies, least_words).groupBy("doc", "version").agg(
-        F.collect_set(F.struct("first", "last")).alias("_ranges")).transform(saved)
+        F.collect_set(F.struct(*RANGE)).alias("_ranges")).transform(saved)
     doc, version = F.col(id_col).cast("long"), F.xxhash64(text_col)
     concerned = F.coalesce(key_filter(ranges, "doc", "version")(doc, version), F.lit(False))
     ranges = ranges.select(F.col("doc").alias("_doc"), F.col("version").alias("_version"), "_ranges")
