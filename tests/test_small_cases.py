@@ -1,7 +1,9 @@
 """Known answers on tiny hand-built tables: ties, missing values, zero denominators."""
 
 import math
+from pathlib import Path
 
+import numpy as np
 
 from skysift.operators import cleaning as C
 from skysift.operators import evaluation as E
@@ -88,6 +90,30 @@ def test_knn_with_a_crowd_outliers_and_small_groups(spark):
     assert got == want
 
 
+def test_knn_across_leaves_with_markers_of_missing_readings(spark):
+    # Made-up points in three features, some at a marker far from all others.
+    r = np.random.default_rng(5)
+    x = r.normal(size=(700, 3)).round(1)
+    x[r.random(x.shape) < 0.02] = -9999.0
+    df = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(x)], "id long, x double, y double, z double")
+    got = {(r["id"], r["rank"]): r["neighbor_id"] for r in N.knn(df, ["x", "y", "z"], 4, leaf_size=64).collect()}
+    for i, p in enumerate(x):
+        apart = np.sqrt((x[:, 0] - p[0]) ** 2 + (x[:, 1] - p[1]) ** 2 + (x[:, 2] - p[2]) ** 2)
+        order = [j for j in np.lexsort((np.arange(len(x)), apart)) if j != i]
+        assert [got[i, rank] for rank in range(1, 5)] == order[:4]
+
+
+def test_knn_keeps_little_on_disk(spark):
+    def kept():
+        return sum(f.stat().st_size for f in Path(spark.conf.get("spark.checkpoint.dir")).rglob("*") if f.is_file())
+
+    x = np.random.default_rng(6).normal(size=(6000, 6))
+    df = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(x)], "id long, a double, b double, c double, d double, e double, f double")
+    before = kept()
+    assert N.knn(df, list("abcdef"), 5).count() == 5 * len(x)
+    assert kept() - before < 500 * len(x)
+
+
 def test_smote_grows_classes_between_parents(spark):
     rows = [("A", float(i), float(i * 2)) for i in range(12)] + [("B", 100.0 + i, 50.0) for i in range(7)]
     df = spark.createDataFrame(rows, "class string, x double, y double")
