@@ -90,6 +90,15 @@ def test_network_layouts_are_compared(spark, sf_small):
     assert [r["test_f1"] is not None for r in rows] == [r["best"] for r in rows]
 
 
+def test_fits_read_even_rows_in_one_task_a_core(spark):
+    rows = spark.range(4000).selectExpr("id % 7 AS a", "id AS b").repartition(90, "a")
+    with M.training_rows(rows) as even:
+        sizes = even.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
+        assert len(sizes) == spark.sparkContext.defaultParallelism and max(sizes) < 2 * min(sizes)
+        assert sorted(even.collect()) == sorted(rows.collect())
+    assert not even.is_cached
+
+
 def test_only_features_that_matter_lose_accuracy(spark):
     r = np.random.default_rng(2)
     x = r.normal(size=(600, 3))
