@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skysift.llm.arrow import map_groups
-from skysift.llm.storage import saved
-from skysift.session import shared_dir
+from skysift.session import saved, shared_dir
 
 
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:

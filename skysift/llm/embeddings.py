@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from skysift.functions.columns import seeded_uniform
 from skysift.llm.arrow import map_groups, map_slices
 from skysift.llm.classes import connected_components, links_within, local_roots, pair_blocks
-from skysift.llm.storage import saved
-from skysift.session import shared_dir
+from skysift.session import saved, shared_dir
 
 OVERLAP = 3
 DEGREE = 24

@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skysift.llm.arrow import map_groups
-from skysift.llm.storage import saved
-from skysift.session import shared_dir
+from skysift.session import saved, shared_dir
 
 EXACT = 1 << 24  # float32 holds all integers up to here
 DEPTH = 1024  # components multiplied at once

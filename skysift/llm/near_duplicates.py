@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from skysift.llm.arrow import map_groups, map_slices
 from skysift.llm.classes import connected_components, deal_blocks, links_within, local_roots
 from skysift.llm.filters import key_filter
-from skysift.llm.storage import saved
 from skysift.llm.words import shingles, word_codes
-from skysift.session import shared_dir
+from skysift.session import saved, shared_dir
 
 ORDERS = 128  # random orders of all shingles; each names one shingle of a set
 SMALL = 512  # texts on one path that are compared at once

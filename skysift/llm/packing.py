@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skysift.llm.arrow import map_slices
-from skysift.llm.storage import saved
-from skysift.session import shared_dir
+from skysift.session import saved, shared_dir
 
 CAPACITY = 2048
 LANES = 64  # parts in which pieces of one length are numbered

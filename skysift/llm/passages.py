@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 from skysift.llm.arrow import map_slices
 from skysift.llm.filters import key_filter
 from skysift.llm.near_duplicates import first_shingles
-from skysift.llm.storage import saved
 from skysift.llm.words import shingles, text_codes, word_codes
-from skysift.session import shared_dir
+from skysift.session import saved, shared_dir
 
 CHUNK_WORDS = 24
 WINDOW = 26

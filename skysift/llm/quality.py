@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from skysift.functions.columns import seeded_uniform
 from skysift.llm.arrow import map_slices
-from skysift.llm.storage import saved
-from skysift.session import shared_dir
+from skysift.session import saved, shared_dir
 
 STATISTICS = ("log_chars", "log_words", "word_length", "repeated_words", "distinct_words", "upper", "digits", "symbols",
               "sentence_marks", "non_ascii", "repeated_lines", "longest_word")

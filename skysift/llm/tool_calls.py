@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skysift.llm.storage import saved
-from skysift.session import shared_dir
+from skysift.session import saved, shared_dir
 
 KEY = ["conv_id", "call_id"]
 

@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 
 from skysift.functions.columns import seeded_uniform
 from skysift.llm.arrow import map_slices
-from skysift.llm.storage import saved
 from skysift.llm.words import shingles, word_codes
-from skysift.session import shared_dir
+from skysift.session import saved, shared_dir
 
 PREFIXES = (4, 5, 6)
 _EDGES = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) + "«»„“”‘’…–—¡¿"
