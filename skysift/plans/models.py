@@ -173,11 +173,9 @@ def model_save_reload(spark: SparkSession, data_dir: str, seed: int = SEED) -> D
     loaded = M.load_model(path)
     if M.model_labels(loaded) != M.model_labels(model):
         raise ValueError("reloaded model has a different label order")
-    rows = C.drop_missing(tables.observations(spark, data_dir), SPECTRO8)
-    rows = S.stable_row_ids(rows.select("spec_obj_ID", *SPECTRO8), "row_id")
-    before = M.predict(model, rows).select("row_id", "spec_obj_ID", F.col(M.PREDICTED).alias("before"))
-    after = M.predict(loaded, rows).select("row_id", F.col(M.PREDICTED).alias("after"))
-    both = before.join(after, "row_id")
+    rows = C.drop_missing(tables.observations(spark, data_dir), SPECTRO8).select("spec_obj_ID", *SPECTRO8)
+    before = M.predict(model, rows).select(*rows.columns, F.col(M.PREDICTED).alias("before"))
+    both = M.predict(loaded, before).select("spec_obj_ID", "before", F.col(M.PREDICTED).alias("after"))
     return both.select("spec_obj_ID", "before", "after", (F.col("before") == F.col("after")).alias("same"))
 
 

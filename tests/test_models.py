@@ -23,8 +23,10 @@ def test_train_save_forest_metrics(spark, sf_small):
     assert m["accuracy"] > 0.6
 
 
-def test_reload_scores_identically(spark, sf_small):
+def test_reload_scores_identically(spark, sf_small, capsys):
     out = models.model_save_reload(spark, sf_small)
+    out.explain()
+    assert "Exchange" not in capsys.readouterr().out  # both models score a row where it is
     assert out.count() > 0 and out.where("NOT same").count() == 0
 
 
