@@ -10,6 +10,10 @@ left.  Every piece finds its place in the plan by its number among those of its
 from __future__ import annotations
 
 import os
+import string
+import struct
+import unicodedata
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -22,13 +26,30 @@ from skysift.session import saved, shared_dir
 CAPACITY = 2048
 LANES = 64  # parts in which pieces of one length are numbered
 REMEMBERED = 1 << 23  # characters of the words whose ids a worker keeps at hand
-TOGETHER = 64  # words encoded in one call
+MARKS = string.digits + string.punctuation
+
+
+class Remembered(dict):
+    """Works out what it lacks, once."""
+
+    def __init__(self, work: Callable[[str], object]):
+        self.work = work
+
+    def __missing__(self, key: str):
+        value = self[key] = self.work(key)
+        return value
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class WordIds:
     """Token ids of texts, put together from those of their words, each encoded once.
 
-    Right for tokenizers that drop white space and never join text across it.
+    Right for tokenizers that drop white space, never join text across it, change letters one by one, keep
+    those of a word together and cut them from the ASCII digits and marks that end it.  So a word of letters goes straight
+    to the tokenizer's model, which takes a fraction of the time of a whole encoding.
     """
 
     def __init__(self, path: str):
@@ -36,26 +57,31 @@ class WordIds:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task a core
         self.tokenizer = Tokenizer.from_file(path)
-        self.known, self.held = {"": b""}, 0
-
-    def learn(self, words: set[str]) -> None:
-        if self.held > REMEMBERED:
-            self.known, self.held = {"": b""}, 0
-        new = list(words.difference(self.known))
-        for at in range(0, len(new), TOGETHER):
-            part = new[at:at + TOGETHER]
-            done = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
-            starts = np.cumsum([len(w) + 1 for w in part])  # where the next word begins
-            cuts = np.searchsorted([first for first, _ in done.offsets], [0, *starts]) * 4
-            ids = np.array(done.ids, "<u4").tobytes()
-            self.known.update(zip(part, (ids[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)), strict=True))
-            self.held += int(starts[-1])
+        self.model = self.tokenizer.model
+        self.letters, self.known, self.held = Remembered(self.letter), Remembered(self.encode), 0
+
+    def letter(self, letter: str) -> str:
+        """The letter as the model gets it, or nothing if it does not stay in one piece."""
+        normalizer = self.tokenizer.normalizer
+        pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(normalizer.normalize_str(letter) if normalizer else letter)
+        return pieces[0][0] if len(pieces) == 1 else ""
+
+    def encode(self, word: str) -> bytes:
+        self.held += len(word)
+        if word.isalpha():
+            letters = [self.letters[c] for c in word]
+            if all(letters) and unicodedata.is_normalized("NFC", word):
+                return _packed([t.id for t in self.model.tokenize("".join(letters))])
+        elif (stem := word.rstrip(MARKS)) != word and stem.isalpha() and self.letters[stem[-1]]:
+            return self.known[stem] + self.known[word[len(stem):]]
+        return _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
 
     def of(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as unsigned 32-bit little-endian numbers."""
-        words = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        self.learn(set().union(*words))
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+        if self.held > REMEMBERED:
+            self.known.clear()
+            self.held = 0
+        return [b"".join(map(self.known.__getitem__, (t or "").replace("\n", " ").split(" "))) for t in texts]
 
 
 _loaded: dict[str, WordIds] = {}

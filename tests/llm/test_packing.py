@@ -3,13 +3,14 @@
 import os
 import random
 from bisect import bisect_left, insort
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from skysift.llm.packing import packed_sequences, place_pieces, plan_sequences, token_pieces
+from skysift.llm.packing import WordIds, packed_sequences, place_pieces, plan_sequences, token_pieces
 
 DOCS = "doc_id long, text string, length int, sequence_id string"
 
@@ -75,3 +76,13 @@ def test_sequences_hold_every_document_once(spark, vocabulary):
 def test_no_documents(spark, vocabulary):
     pieces = token_pieces(spark.createDataFrame([], DOCS), vocabulary)
     assert place_pieces(pieces.withColumn("length", F.octet_length("tokens"))).isEmpty()
+
+
+def test_words_of_letters_skip_the_whole_encoding(vocabulary):
+    words = WordIds(vocabulary)
+    given, calls = words.tokenizer, []
+    words.tokenizer = SimpleNamespace(normalizer=given.normalizer, pre_tokenizer=given.pre_tokenizer,
+                                      encode=lambda text, **options: calls.append(text) or given.encode(text, **options))
+    texts = ["Galaxy, galaxy. \u00dcber, nai\u0308ve \u0130. \u0130 x\u00b2. a\u226e a\u0338. \ud55c\uad6d\uc5b4, \u1112\u1161\u11ab.", "<|endoftext|>. don't. it's' 'tis! 12ab12 \u03a3\u0391\u03a3,"]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in words.of(texts)] == [given.encode(t, add_special_tokens=False).ids for t in texts]
+    assert not {"Galaxy,", "galaxy.", "\u00dcber,", "\u00dcber"} & set(calls)
