@@ -114,6 +114,17 @@ def test_knn_keeps_little_on_disk(spark):
     assert kept() - before < 500 * len(x)
 
 
+def test_outlier_factors_keep_each_neighbour_once(spark):
+    def kept():
+        return sum(f.stat().st_size for f in Path(spark.conf.get("spark.checkpoint.dir")).rglob("*") if f.is_file())
+
+    points = spark.range(8000, numPartitions=4).selectExpr("id", "rand(1) AS x", "rand(2) AS y").cache()
+    before = kept()
+    assert N.lof_scores(points, ["x", "y"], 20).count() == 8000
+    # A distance and an id for each of 21 neighbours, and room for the points themselves.
+    assert kept() - before < 8000 * (21 * 16 + 200)
+
+
 def test_smote_grows_classes_between_parents(spark):
     rows = [("A", float(i), float(i * 2)) for i in range(12)] + [("B", 100.0 + i, 50.0) for i in range(7)]
     df = spark.createDataFrame(rows, "class string, x double, y double")
