@@ -19,6 +19,27 @@ def _record_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
 
 
+def python_values(column: pa.Array) -> list:
+    """``column.to_pylist()`` in a fraction of the time, as numbers, texts and nested values are converted column by column."""
+    kind, empty = column.type, np.flatnonzero(column.is_null().to_numpy(zero_copy_only=False)) if column.null_count else ()
+    if pa.types.is_list(kind):
+        flat = python_values(column.flatten())
+        ends = np.cumsum(column.value_lengths().fill_null(0).to_numpy()).tolist()
+        values = [flat[first:last] for first, last in zip([0, *ends], ends)]
+    elif pa.types.is_struct(kind) and kind.num_fields:
+        names = [field.name for field in kind]
+        values = [dict(zip(names, row)) for row in zip(*map(python_values, column.flatten()), strict=True)]
+    elif pa.types.is_integer(kind):
+        values = (column.fill_null(0) if len(empty) else column).to_numpy().tolist()
+    elif pa.types.is_string(kind) or pa.types.is_binary(kind):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    else:
+        return column.to_pylist()
+    for at in empty:
+        values[at] = None
+    return values
+
+
 def map_slices(df: DataFrame, function: Callable[..., list[tuple]], schema: str, rows: int = 256) -> DataFrame:
     """Rows made from slices of the input.
 
@@ -31,7 +52,7 @@ def map_slices(df: DataFrame, function: Callable[..., list[tuple]], schema: str,
     def run(batches):
         for batch in batches:
             for start in range(0, batch.num_rows, rows):
-                made = function(*(c.to_pylist() for c in batch.slice(start, rows).columns))
+                made = function(*map(python_values, batch.slice(start, rows).columns))
                 if made:
                     yield _record_batch(made, arrow)
 

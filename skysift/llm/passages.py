@@ -9,7 +9,6 @@ Every copy but the first one is cut out.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
 from hashlib import md5
 
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from skysift.llm.arrow import map_slices
 from skysift.llm.filters import key_filter
 from skysift.llm.near_duplicates import first_shingles
-from skysift.llm.words import shingles, text_codes, word_codes
+from skysift.llm.words import shingles, text_codes, word_codes, word_starts
 from skysift.session import saved, shared_dir
 
 CHUNK_WORDS = 24
@@ -32,7 +31,6 @@ SIMILAR = 0.8  # Jaccard similarity from which documents are near copies
 COPY_ORDERS = 64
 COPY_SHARE = 0.7  # of these orders in which near copies agree, less two standard deviations
 RANGE = ("first", "last", "place")
-_WORD = re.compile(r"[^ \t\n\r\x0b\x0c]+")
 
 
 def _sliding(x: np.ndarray, size: int, best: np.ufunc) -> np.ndarray:
@@ -90,10 +88,6 @@ def _chunks(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(scan, "hash long, doc long, version long, pos int")
 
 
-def _context(words: list[bytes], pos: int) -> tuple[bytes, bytes]:
-    return b" ".join(words[max(0, pos - REACH):pos]), b" ".join(words[pos:pos + CHUNK_WORDS + REACH])
-
-
 def _agreeing(a: bytes, b: bytes) -> int:
     """Number of words, parted by single spaces, in which two texts agree from the start."""
     low, high = 0, min(len(a), len(b))
@@ -215,37 +209,42 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     shared_dir(docs.sparkSession)
     slim = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("doc"), F.xxhash64(text_col).alias("version"), F.col(text_col).alias("text"))
-    chunks = _chunks(slim)
+    chunks = _chunks(slim).persist()  # read twice
     owners = chunks.groupBy("hash").agg(F.min("doc").alias("owner"), F.max("doc").alias("last_doc")).where("owner < last_doc")
     marks = chunks.join(owners.select("hash", "owner"), "hash").groupBy("doc", "version").agg(
         F.sort_array(F.collect_list(F.struct("pos", "hash", "owner"))).alias("marks")).transform(saved)
+    chunks.unpersist()
     concerned = slim.where(key_filter(marks, "doc", "version")("doc", "version"))
 
-    def cut(ids, versions, texts, all_marks):
-        """The text around each repeated chunk; chunks in a row from one owner share theirs."""
-        out = []
-        for doc, version, text, marks_here in zip(ids, versions, texts, all_marks, strict=True):
-            words = text.encode("utf-8", "surrogatepass").split()
-            likeness = _likeness(text) if spare_copies else b""
-            copied = [(m["pos"], m["owner"]) for m in marks_here if m["owner"] != doc]
-            near = {b: a for (a, x), (b, y) in zip(copied, copied[1:]) if x == y and b - a <= WINDOW}
-            following = {a: b for b, a in near.items()}
-            for m in marks_here:
-                pos, owned = m["pos"], m["owner"] == doc
-                before, after = _context(words, pos)
-                if not owned and pos in near:
-                    before = b""
-                if not owned and pos in following:
-                    after = b" ".join(words[pos:following[pos] + 1])
-                out.append((m["hash"], owned, doc, version, pos, likeness, before, after))
-        return out
+    def pieces(owned: bool) -> DataFrame:
+        """The text around each repeated chunk that its document owns, or does not own.
+
+        Copied chunks in a row from one owner share theirs.
+        """
+        def cut(ids, versions, texts, all_marks):
+            out = []
+            for doc, version, text, marks_here in zip(ids, versions, texts, all_marks, strict=True):
+                words = text.encode("utf-8", "surrogatepass").split()
+                likeness = _likeness(text) if spare_copies else b""
+                copied = [] if owned else [(m["pos"], m["owner"]) for m in marks_here]
+                near = {b: a for (a, x), (b, y) in zip(copied, copied[1:]) if x == y and b - a <= WINDOW}
+                following = {a: b for b, a in near.items()}
+                for m in marks_here:
+                    pos = m["pos"]
+                    before = b"" if pos in near else b" ".join(words[max(0, pos - REACH):pos])
+                    after = b" ".join(words[pos:following[pos] + 1 if pos in following else pos + CHUNK_WORDS + REACH])
+                    out.append((m["hash"], doc, version, pos, likeness, before, after))
+            return out
+
+        wanted = F.filter("marks", lambda m: (m["owner"] == F.col("doc")) == F.lit(owned))
+        here = marks.select("doc", "version", wanted.alias("marks")).where(F.size("marks") > 0)
+        return map_slices(concerned.join(here, ["doc", "version"]).select("doc", "version", "text", "marks"), cut,
+                          "hash long, doc long, version long, pos int, likeness binary, before binary, after binary", rows=64)
 
-    pieces = map_slices(concerned.join(marks, ["doc", "version"]).select("doc", "version", "text", "marks"), cut,
-                        "hash long, owned boolean, doc long, version long, pos int, likeness binary, before binary, after binary", rows=64)
     held = ("likeness", "before", "after", "pos", "doc", "version")
-    first = pieces.where("owned").groupBy("hash").agg(F.min(F.struct(*held)).alias("first"))
+    first = pieces(True).groupBy("hash").agg(F.min(F.struct(*held)).alias("first"))
     first = first.select("hash", *[F.col("first")[c].alias("first_" + c) for c in held])
-    pairs = pieces.where("not owned").join(first, "hash").drop("hash", "owned")
+    pairs = pieces(False).join(first, "hash").drop("hash")
 
     def compare(*columns):
         out = []
@@ -295,11 +294,11 @@ def _cut(text: str, ranges: Iterable | None, least: int) -> str:
     merged = [] if ranges is None else long_ranges(ranges, least)
     if not merged:
         return text
-    spans = [m.span() for m in _WORD.finditer(text)]
+    starts = word_starts(text)
     kept, at = [], 0
     for first, last in merged:
-        kept.append(text[at:spans[first][0]])
-        at = spans[last][0] if last < len(spans) else len(text)
+        kept.append(text[at:starts[first]])
+        at = starts[last] if last < len(starts) else len(text)
     return "".join([*kept, text[at:]]).strip()
 
 
@@ -321,7 +320,13 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     joined = docs.where(concerned).join(ranges, (doc == F.col("_doc")) & (version == F.col("_version")), "left")
 
     @F.pandas_udf("string")
-    def cut(texts: pd.Series, all_ranges: pd.Series) -> pd.Series:
-        return pd.Series([_cut(text, ranges, least_words) for text, ranges in zip(texts, all_ranges, strict=True)], dtype=object)
-
-    return docs.where(~concerned).union(joined.withColumn(text_col, cut(text_col, "_ranges")).select(docs.columns))
+    def cut(texts: pd.Series, *all_ranges: pd.Series) -> pd.Series:
+        out = []
+        for text, *columns in zip(texts, *all_ranges, strict=True):
+            ranges = None if columns[0] is None else [dict(zip(RANGE, r)) for r in zip(*(c.tolist() for c in columns), strict=True)]
+            out.append(_cut(text, ranges, least_words))
+        return pd.Series(out, dtype=object)
+
+    # Lists of numbers reach Python much faster than a list of rows.
+    done = joined.withColumn(text_col, cut(text_col, *[F.col("_ranges")[c] for c in RANGE]))
+    return docs.where(~concerned).union(done.select(docs.columns))

@@ -38,9 +38,8 @@ def credential_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with passages cut out that an earlier document holds too."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", F.col("text").alias("kept_text"))
-    done = drop_repeated_passages(docs, text_col="kept_text")
-    return done.select("doc_id", F.col("kept_text").alias("text"), (F.length("text") - F.length("kept_text")).alias("removed_chars"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", F.length("text").alias("chars"))
+    return drop_repeated_passages(docs).select("doc_id", "text", (F.col("chars") - F.length("text")).alias("removed_chars"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

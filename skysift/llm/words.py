@@ -43,6 +43,13 @@ def word_codes(text: str | bytes | None) -> np.ndarray:
     return text_codes([text])[0]
 
 
+def word_starts(text: str) -> np.ndarray:
+    """Where each word begins, in characters."""
+    blank = np.ones(len(text) + 1, bool)
+    blank[1:] = _BLANK[np.minimum(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4"), 255)]
+    return np.flatnonzero(blank[:-1] & ~blank[1:])
+
+
 def _joined(codes: np.ndarray, words: int) -> np.ndarray:
     if words == 1:
         return codes
